@@ -18,6 +18,7 @@ DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
+    "spark.driver.memory": "8g",
 }
 
 
@@ -59,3 +60,46 @@ def output_root(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/shopstar"
+
+
+class ScratchTables:
+    """Intermediate tables written under the checkpoint folder and read back.
+
+    Iterative jobs write each round's small state here: reading it back cuts
+    the lineage (a lost executor recomputes from the written files, not from
+    the first round) and gives the optimizer the real file sizes, where a
+    checkpointed plan would keep compounding size estimates of earlier
+    joins. Folders are made by this object in this run and removed by
+    :meth:`drop` or :meth:`close`.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        import uuid
+
+        self.spark = spark
+        self.root = f"{checkpoint_root(spark)}/shopstar-{job}-{uuid.uuid4().hex[:12]}"
+        self._made: list[str] = []
+
+    def put(self, df, name: str):
+        path = f"{self.root}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        self._made.append(path)
+        return self.spark.read.parquet(path)
+
+    def drop(self, name: str) -> None:
+        path = f"{self.root}/{name}"
+        if path in self._made:
+            self._delete(path)
+            self._made.remove(path)
+
+    def close(self) -> None:
+        for path in list(self._made):
+            self._delete(path)
+        self._made.clear()
+        self._delete(self.root)
+
+    def _delete(self, path: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(conf).delete(p, True)
