@@ -15,7 +15,8 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 FEED_QUERIES = {
     "late_events_report", "cart_version_changes", "deleted_carts_report", "feed_landing_delay_profile",
-    "apply_cart_feed", "shopper_sessions",
+    "apply_cart_feed", "shopper_sessions", "stream_feed_dedup", "stream_hourly_feed_counts",
+    "stream_invalid_line_counts", "stream_feed_to_fact", "stream_current_revenue_by_day", "refresh_star_incremental",
 }
 PRICE_QUERIES = {"product_price_history", "latest_product_prices", "cart_lines_with_price_in_force"}
 PRELUDES = ("star_views", "feed_views", "price_views")

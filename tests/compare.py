@@ -48,7 +48,10 @@ def duck_rows(data_dir: str, sql: str):
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
+        if os.path.isdir(path):
+            path = os.path.join(path, "*.parquet")
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+        elif os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

@@ -2,13 +2,13 @@
 
 import pytest
 
-from shopstar.plans import feed, quality, reports, reviews, star
+from shopstar.plans import feed, quality, reports, reviews, star, streams
 from shopstar.plans.reference_sql import available, reference_sql
 from tests.compare import assert_same
 from tests.conftest import sf_dir
 
 JOBS = {}
-for module in (reports, star, quality, feed, reviews):
+for module in (reports, star, quality, feed, reviews, streams):
     for name in dir(module):
         fn = getattr(module, name)
         if callable(fn) and getattr(fn, "__module__", "") == module.__name__:
