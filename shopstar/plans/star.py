@@ -11,8 +11,9 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopstar.functions.calendar import DEFAULT_END_DATE, DEFAULT_SEED, month_key
 from shopstar.operators import flatten, model
@@ -170,18 +171,27 @@ def csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return csv_io.read_csv(spark, path, FACT_SALES)
 
 
-def write_fact_partitioned(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the fact partitioned by order month, replacing only the months written.
+def write_by_month(fact_df: DataFrame, path: str) -> DataFrame:
+    """Write fact rows partitioned by order month, replacing only the months present.
 
-    Returns rows and net revenue per written month, read back from the table.
+    Returns rows and net revenue per written month, read back from the
+    table (partition pruning limits the read to those months).
     """
-    out_dir = out_dir or dataset_folder(spark, data_dir, "fact_by_month")
-    path = f"{out_dir}/fato_vendas"
-    by_month = fact(spark, data_dir).withColumn("ano_mes", month_key(F.col("data_pedido")))
-    (by_month.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    spark = fact_df.sparkSession
+    months_obs = Observation("months_written")
+    by_month = fact_df.withColumn("ano_mes", month_key(F.col("data_pedido")))
+    observed = by_month.observe(months_obs, F.collect_set("ano_mes").alias("months"))
+    (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("ano_mes").parquet(path))
-    written = spark.read.parquet(path)
-    months = by_month.select("ano_mes").distinct()
-    return written.join(months, "ano_mes", "left_semi").groupBy("ano_mes").agg(
+    months = sorted(months_obs.get["months"] or [])
+    schema = T.StructType(FACT_SALES.fields + [T.StructField("ano_mes", T.StringType())])
+    written = spark.read.schema(schema).parquet(path)
+    return written.where(F.col("ano_mes").isin(months)).groupBy("ano_mes").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("valor_liquido").cast("decimal(18,2)").alias("faturamento")
     )
+
+
+def write_fact_partitioned(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the fact partitioned by order month, replacing only the months written."""
+    out_dir = out_dir or dataset_folder(spark, data_dir, "fact_by_month")
+    return write_by_month(fact(spark, data_dir), f"{out_dir}/fato_vendas")
