@@ -30,27 +30,50 @@ def record_fingerprint(df: DataFrame) -> F.Column:
     return F.md5(F.to_json(F.struct(*[F.col(c) for c in df.columns]), _JSON_OPTS))
 
 
+def count_invalid_quantity(lines: DataFrame) -> DataFrame:
+    """Lines with quantity zero or below (null quantities are not counted)."""
+    return lines.agg(F.count_if(F.col("quantidade") <= 0).alias("invalid_quantity"))
+
+
+def count_negative_price(lines: DataFrame) -> DataFrame:
+    """Lines with a negative unit price (zero is valid, null not counted)."""
+    return lines.agg(F.count_if(F.col("preco_unit") < 0).alias("negative_price"))
+
+
+def count_orphan_customers(carts_user_ids: DataFrame, users: DataFrame) -> DataFrame:
+    """Distinct non-null customer ids of carts with lines that match no shopper.
+
+    Ids are reduced to distinct values map-side before the anti join, so the
+    join sees one row per id however many lines carry it.
+    """
+    ids = carts_user_ids.where(F.col("cliente_id").isNotNull()).distinct()
+    orphans = ids.join(users.select(F.col("id").alias("cliente_id")), "cliente_id", "left_anti")
+    return orphans.agg(F.count(F.lit(1)).alias("orphan_customers"))
+
+
+def count_orphan_products(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Distinct non-null product ids of cart lines that match no catalogue record."""
+    ids = lines.select("produto_id").where(F.col("produto_id").isNotNull()).distinct()
+    orphans = ids.join(products.select(F.col("id").alias("produto_id")), "produto_id", "left_anti")
+    return orphans.agg(F.count(F.lit(1)).alias("orphan_products"))
+
+
 def validation_report(lines: DataFrame, carts_user_ids: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
-    """Invalid quantities, negative prices and orphan customer and product ids.
+    """Invalid quantities, negative prices and orphan customer and product ids, in one row.
 
     ``carts_user_ids`` holds the ``cliente_id`` of every cart with at least
-    one line. Each figure is its own small aggregate: line counts in one pass
-    with no shuffle but the final merge; orphans as distinct ids (reduced
-    map-side) anti-joined to the dimension's ids.
+    one line. The two line counts share one pass; each orphan count is a
+    scalar subquery over its own small aggregate.
     """
     counts = lines.agg(
         F.count_if(F.col("quantidade") <= 0).alias("invalid_quantity"),
         F.count_if(F.col("preco_unit") < 0).alias("negative_price"),
     )
-    customer_ids = carts_user_ids.where(F.col("cliente_id").isNotNull()).distinct()
-    orphan_c = customer_ids.join(users.select(F.col("id").alias("cliente_id")), "cliente_id", "left_anti")
-    product_ids = lines.select("produto_id").where(F.col("produto_id").isNotNull()).distinct()
-    orphan_p = product_ids.join(products.select(F.col("id").alias("produto_id")), "produto_id", "left_anti")
     return counts.select(
         "invalid_quantity",
         "negative_price",
-        orphan_c.select(F.count(F.lit(1))).scalar().alias("orphan_customers"),
-        orphan_p.select(F.count(F.lit(1))).scalar().alias("orphan_products"),
+        count_orphan_customers(carts_user_ids, users).scalar().alias("orphan_customers"),
+        count_orphan_products(lines, products).scalar().alias("orphan_products"),
     )
 
 
