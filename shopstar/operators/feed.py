@@ -117,21 +117,53 @@ def deleted_carts_report(carts: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def shopper_sessions(feed: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """Activity sessions per shopper: a gap of ``gap`` or more starts a new one.
-
-    Built on Spark's session windows: events sort by shopper and time inside
-    each task and merge into sessions as they stream past, so a session is
-    never materialised as a list.
+def shopper_sessions(feed: DataFrame, gap_minutes: int = 30, chunk: str = "day") -> DataFrame:
+    """Activity sessions per shopper: a gap of ``gap_minutes`` or more starts a new one.
+
+    A heavy shopper can own a large share of all events, so sessions are
+    not built per shopper in one task. Events are first split into pieces
+    per (shopper, day), sessionised there in parallel. Only the first and
+    last piece of each (shopper, day) can continue across midnight, so those
+    boundary pieces alone (at most two per shopper and day, however many
+    events there are) are chained per shopper. Each event then takes its
+    session's start and the sessions are counted, with distinct carts
+    counted by Spark's distributed distinct aggregation.
     """
-    events = distinct_events(feed).where(F.col("userId").isNotNull())
-    sessions = events.groupBy("userId", F.session_window("event_time", gap).alias("s")).agg(
-        F.count(F.lit(1)).alias("events"), F.count_distinct("cart_id").alias("carts"),
-        F.min("event_time").alias("session_start"), F.max("event_time").alias("_last"),
+    gap_us = gap_minutes * 60 * 1_000_000
+    events = distinct_events(feed).where(F.col("userId").isNotNull()).select(
+        "userId", "cart_id", "event_time", F.date_trunc(chunk, "event_time").alias("_chunk")
+    )
+    in_chunk = Window.partitionBy("userId", "_chunk").orderBy("event_time")
+    prev = F.lag("event_time").over(in_chunk)
+    starts = F.when(prev.isNull() | (F.timestamp_diff("MICROSECOND", prev, F.col("event_time")) >= gap_us), 1).otherwise(0)
+    pieces_of_events = events.withColumn("_new", starts).withColumn(
+        "_pid", F.sum("_new").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0))
+    ).drop("_new")
+    pieces = pieces_of_events.groupBy("userId", "_chunk", "_pid").agg(
+        F.min("event_time").alias("_start"), F.max("event_time").alias("_last")
+    )
+    last_pid = F.max("_pid").over(Window.partitionBy("userId", "_chunk"))
+    pieces = pieces.withColumn("_boundary", (F.col("_pid") == 1) | (F.col("_pid") == last_pid))
+    boundary = pieces.where("_boundary")
+    by_time = Window.partitionBy("userId").orderBy("_start")
+    prev_last = F.lag("_last").over(by_time)
+    run_starts = F.when(
+        prev_last.isNull() | (F.timestamp_diff("MICROSECOND", prev_last, F.col("_start")) >= gap_us), 1
+    ).otherwise(0)
+    runs = boundary.withColumn("_new", run_starts).withColumn(
+        "_run", F.sum("_new").over(by_time.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    chained = runs.withColumn("session_start", F.min("_start").over(Window.partitionBy("userId", "_run")))
+    starts_of_pieces = chained.select("userId", "_chunk", "_pid", "session_start").unionByName(
+        pieces.where(~F.col("_boundary")).select("userId", "_chunk", "_pid", F.col("_start").alias("session_start"))
+    )
+    tagged = pieces_of_events.join(starts_of_pieces, ["userId", "_chunk", "_pid"])
+    sessions = tagged.groupBy("userId", "session_start").agg(
+        F.count(F.lit(1)).alias("events"), F.count_distinct("cart_id").alias("carts"), F.max("event_time").alias("_last")
     )
     return sessions.select(
         F.col("userId").alias("user_id"), "session_start",
-        (F.col("_last") + F.expr(f"INTERVAL {gap}")).alias("session_end"),
+        (F.col("_last") + F.make_dt_interval(mins=F.lit(gap_minutes))).alias("session_end"),
         "events", "carts",
     )
 

@@ -169,3 +169,37 @@ def test_results_survive_repartitioning(spark):
     a = reports.monthly_revenue(model.fact_sales(carts)).collect()
     b = reports.monthly_revenue(model.fact_sales(carts.repartition(13))).collect()
     assert a == b
+
+
+def test_sessions_across_chunk_boundaries(spark):
+    import random
+
+    from shopstar.operators.feed import shopper_sessions
+    from shopstar.schemas import CART_FEED
+
+    rng = random.Random(7)
+    base = dt.datetime(2025, 3, 1, 22, 0)
+    rows, eid = [], 0
+    for user in (1, 2, 3):
+        t = base
+        for _ in range(120):
+            t += dt.timedelta(minutes=rng.choice([1, 5, 12, 29, 30, 31, 45, 90]))
+            eid += 1
+            rows.append((eid, rng.randint(1, 9), "upsert", t, t, user, []))
+    rows.append(rows[0])  # a redelivered event
+    feed = spark.createDataFrame(rows, CART_FEED)
+    expected = []
+    for user in (1, 2, 3):
+        times = sorted({(r[3], r[1]) for r in rows if r[5] == user})
+        sessions = []
+        for t, cart in times:
+            if sessions and (t - sessions[-1][1]) < dt.timedelta(minutes=30):
+                sessions[-1][1] = t
+                sessions[-1][2] += 1
+                sessions[-1][3].add(cart)
+            else:
+                sessions.append([t, t, 1, {cart}])
+        expected += [(user, s, e + dt.timedelta(minutes=30), n, len(c)) for s, e, n, c in sessions]
+    for chunk in ("hour", "day"):
+        got = [tuple(r) for r in shopper_sessions(feed, chunk=chunk).collect()]
+        assert sorted(got) == sorted(expected)
