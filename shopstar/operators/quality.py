@@ -3,8 +3,8 @@
 Checks only report or split: no record is dropped from the model.
 
 Whole-record comparisons (identical repeats, conflicting records) use a
-fingerprint, the MD5 of the record's canonical JSON text, so that only ids
-and 32-character digests cross the network instead of whole records.
+fingerprint of the record, so that only ids and 12-byte fingerprints cross
+the network instead of whole records.
 """
 
 from __future__ import annotations
@@ -16,18 +16,16 @@ from pyspark.sql import types as T
 from shopstar.functions.money import r2, as_money
 from shopstar.functions.text import is_blank, unparseable
 
-# JSON options that keep every value distinct: full microsecond timestamps
-# and explicit nulls.
-_JSON_OPTS = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "ignoreNullFields": "false",
-}
-
-
 def record_fingerprint(df: DataFrame) -> F.Column:
-    """MD5 of the whole record as JSON: equal records, equal digests."""
-    return F.md5(F.to_json(F.struct(*[F.col(c) for c in df.columns]), _JSON_OPTS))
+    """A 96-bit fingerprint of the whole record: xxHash64 and Murmur3 over every column.
+
+    Both hashes read nested arrays and structs directly (no text
+    serialisation). Records are only ever compared with records of the same
+    id, where two different ones sharing both hashes has odds of about
+    2^-96.
+    """
+    cols = [F.col(c) for c in df.columns]
+    return F.struct(F.xxhash64(*cols).alias("h64"), F.hash(*cols).alias("h32"))
 
 
 def count_invalid_quantity(lines: DataFrame) -> DataFrame:
