@@ -339,3 +339,38 @@ def shopper_concentration(carts: DataFrame, k: int = 10) -> DataFrame:
         "carts",
         (F.col("carts") / all_carts.cast("double")).alias("share"),
     )
+
+
+def cohort_retention(fact: DataFrame) -> DataFrame:
+    """Customers by month of first order (cohort) and how many buy again k months later.
+
+    One row per (cohort month, months since first order) with at least one
+    buying customer: cohort size, active customers and their share of the
+    cohort in percent. Buyer-months are reduced map-side first, so a heavy
+    shopper contributes one row per month.
+    """
+    buyer_months = fact.where(F.col("cliente_id").isNotNull()).select(
+        "cliente_id", F.trunc("data_pedido", "month").alias("_m")
+    ).distinct()
+    first = buyer_months.groupBy("cliente_id").agg(F.min("_m").alias("_c"))
+    tagged = buyer_months.join(first, "cliente_id").select(
+        "cliente_id", F.date_format("_c", "yyyy-MM").alias("cohort"),
+        F.months_between("_m", "_c").cast("int").alias("months_since"),
+    )
+    sizes = first.groupBy(F.date_format("_c", "yyyy-MM").alias("cohort")).agg(F.count(F.lit(1)).alias("cohort_size"))
+    active = tagged.groupBy("cohort", "months_since").agg(F.count(F.lit(1)).alias("active"))
+    share = F.round(F.lit(10000.0) * F.col("active") / F.col("cohort_size"), 0) / F.lit(100.0)
+    return active.join(sizes, "cohort").select(
+        "cohort", "months_since", "cohort_size", "active", share.alias("retention_pct")
+    ).orderBy("cohort", "months_since")
+
+
+def revenue_by_state(fact: DataFrame, customers_dim: DataFrame) -> DataFrame:
+    """Net revenue, orders and buying customers per customer state (known customers)."""
+    per_customer = fact.groupBy("cliente_id", "pedido_id").agg(F.sum("valor_liquido").alias("_net"))
+    joined = per_customer.join(customers_dim.select("cliente_id", "estado"), "cliente_id", "inner")
+    return joined.groupBy("estado").agg(
+        F.count_distinct("cliente_id").alias("customers"),
+        F.count_distinct("pedido_id").alias("orders"),
+        money_sum(F.col("_net")).alias("faturamento"),
+    )

@@ -54,3 +54,23 @@ def reconcile_cart_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cart_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.cart_size_distribution(read_carts(spark, data_dir))
+
+
+def _cart_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_carts(spark, data_dir).where(F.size("products") > 0).select(F.col("userId").alias("cliente_id"))
+
+
+def count_invalid_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return q.count_invalid_quantity(lines(spark, data_dir))
+
+
+def count_negative_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    return q.count_negative_price(lines(spark, data_dir))
+
+
+def count_orphan_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return q.count_orphan_customers(_cart_user_ids(spark, data_dir), read_users(spark, data_dir))
+
+
+def count_orphan_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return q.count_orphan_products(lines(spark, data_dir), read_products(spark, data_dir))

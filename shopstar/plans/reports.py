@@ -120,3 +120,11 @@ def catalogue_title_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shopper_concentration(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return r.shopper_concentration(read_carts(spark, data_dir), k)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return r.cohort_retention(fact(spark, data_dir))
+
+
+def revenue_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return r.revenue_by_state(fact(spark, data_dir), customers_dim(spark, data_dir))
