@@ -38,7 +38,7 @@ def frequent_itemsets(carts: DataFrame, min_support: float = 0.0002, partitions:
     """
     from pyspark.ml.fpm import FPGrowth
 
-    b = baskets(carts).checkpoint()
+    b = ScratchTables(carts.sparkSession, "baskets").put(baskets(carts), "baskets")
     total = b.count()
     if total == 0:
         return b.sparkSession.createDataFrame([], "items array<bigint>, size int, carts bigint, support double")

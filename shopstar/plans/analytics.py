@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopstar.operators import approx, baskets, learning, reports, scores
 from shopstar.operators.flatten import flatten_reviews
 from shopstar.plans.inputs import fact, lines
+from shopstar.session import ScratchTables
 from shopstar.sources.tables import read_carts, read_products, read_users
 
 
@@ -43,7 +44,8 @@ def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0
 
 def association_rules(spark: SparkSession, data_dir: str, min_support: float = 0.0002,
                       min_confidence: float = 0.01) -> DataFrame:
-    itemsets = baskets.frequent_itemsets(read_carts(spark, data_dir), min_support).checkpoint()
+    itemsets = ScratchTables(spark, "itemsets").put(
+        baskets.frequent_itemsets(read_carts(spark, data_dir), min_support), "itemsets")
     return baskets.association_rules(itemsets, min_confidence)
 
 
