@@ -70,7 +70,7 @@ def assign_order_dates(
     months: int = DEFAULT_MONTHS,
 ) -> DataFrame:
     """One seeded date per distinct id of a cart with at least one line."""
-    ids = carts.where(F.size("products") > 0).select(F.col("id").alias("pedido_id")).distinct()
+    ids = carts.where(F.size("products.id") > 0).select(F.col("id").alias("pedido_id")).distinct()
     return ids.select("pedido_id", order_date(F.col("pedido_id"), seed, end_date, months).alias("data_pedido"))
 
 

@@ -13,7 +13,7 @@ from shopstar.sources.tables import read_carts, read_products, read_users
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     carts = read_carts(spark, data_dir)
-    cart_users = carts.where(F.size("products") > 0).select(F.col("userId").alias("cliente_id"))
+    cart_users = carts.where(F.size("products.id") > 0).select(F.col("userId").alias("cliente_id"))
     return q.validation_report(
         explode_cart_items(carts), cart_users, read_users(spark, data_dir), read_products(spark, data_dir)
     )
@@ -57,7 +57,7 @@ def cart_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cart_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_carts(spark, data_dir).where(F.size("products") > 0).select(F.col("userId").alias("cliente_id"))
+    return read_carts(spark, data_dir).where(F.size("products.id") > 0).select(F.col("userId").alias("cliente_id"))
 
 
 def count_invalid_quantity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,7 +110,7 @@ def build_star(spark: SparkSession, products: DataFrame, users: DataFrame, carts
         model.wide_sales(written_fact, p_dim, c_dim), f"{out_dir}/vendas_completo"
     )
     lines = flatten.explode_cart_items(carts)
-    cart_users = carts.where(F.size("products") > 0).select(F.col("userId").alias("cliente_id"))
+    cart_users = carts.where(F.size("products.id") > 0).select(F.col("userId").alias("cliente_id"))
     report = validation_report(lines, cart_users, users, products)
     write_parquet(report, f"{out_dir}/validation_report")
     write_parquet(sales_summary(written_fact), f"{out_dir}/sales_summary")
