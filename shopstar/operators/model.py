@@ -74,6 +74,21 @@ def assign_order_dates(
     return ids.select("pedido_id", order_date(F.col("pedido_id"), seed, end_date, months).alias("data_pedido"))
 
 
+def cart_order_dates(
+    carts: DataFrame,
+    seed: int = DEFAULT_SEED,
+    end_date: str = DEFAULT_END_DATE,
+    months: int = DEFAULT_MONTHS,
+) -> DataFrame:
+    """``data_pedido`` of every cart record with at least one line (not de-duplicated).
+
+    Enough for the span of order dates: no explode and no shuffle.
+    """
+    return carts.where(F.size("products.id") > 0).select(
+        order_date(F.col("id"), seed, end_date, months).alias("data_pedido")
+    )
+
+
 def fact_sales(
     carts: DataFrame,
     seed: int = DEFAULT_SEED,

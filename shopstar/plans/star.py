@@ -69,7 +69,7 @@ def assign_order_dates(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
 
 
 def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.date_spine(fact(spark, data_dir).select("data_pedido"))
+    return model.date_spine(model.cart_order_dates(read_carts(spark, data_dir)))
 
 
 def dim_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def build_star(spark: SparkSession, products: DataFrame, users: DataFrame, carts
     }
     counts["fato_vendas"] = write_parquet(model.fact_sales(carts, seed=seed, end_date=end_date), f"{out_dir}/fato_vendas")
     written_fact = spark.read.schema(FACT_SALES).parquet(f"{out_dir}/fato_vendas")
-    calendar = model.dim_calendar(model.date_spine(written_fact.select("data_pedido")))
+    calendar = model.dim_calendar(model.date_spine(model.cart_order_dates(carts, seed=seed, end_date=end_date)))
     counts["dim_calendario"] = write_parquet(calendar, f"{out_dir}/dim_calendario")
     counts["vendas_completo"] = write_parquet(
         model.wide_sales(written_fact, p_dim, c_dim), f"{out_dir}/vendas_completo"
@@ -143,7 +143,7 @@ def star_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {
         "dim_produtos": p_dim,
         "dim_clientes": c_dim,
-        "dim_calendario": model.dim_calendar(model.date_spine(fact_df.select("data_pedido"))),
+        "dim_calendario": model.dim_calendar(model.date_spine(model.cart_order_dates(read_carts(spark, data_dir)))),
         "fato_vendas": fact_df,
         "vendas_completo": model.wide_sales(fact_df, p_dim, c_dim),
     }
