@@ -47,7 +47,7 @@ def apply_cart_feed(carts: DataFrame, feed: DataFrame) -> DataFrame:
         F.lit("feed").alias("source"), F.col("event_id").alias("last_event_id"),
     )
     touched = feed.select(F.col("cart_id").alias("id")).distinct()
-    untouched = dedupe_records(carts).join(touched, "id", "left_anti")
+    untouched = dedupe_records(carts.join(touched, "id", "left_anti"))
     from_snapshot = untouched.select(
         "id", "userId", "products", F.lit("snapshot").alias("source"), F.lit(None).cast("bigint").alias("last_event_id")
     )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopstar import __version__
 from shopstar.functions.calendar import DEFAULT_END_DATE, DEFAULT_SEED, month_key
 from shopstar.operators import flatten, model
 from shopstar.operators.quality import validation_report
@@ -31,9 +32,14 @@ STAR_TABLES = ["dim_produtos", "dim_clientes", "dim_calendario", "fato_vendas",
 
 
 def dataset_folder(spark: SparkSession, data_dir: str, job: str) -> str:
-    """Output folder of ``job`` for the input folder ``data_dir``."""
+    """Output folder of ``job`` for the input folder ``data_dir``.
+
+    The name carries the library version, so a version that changes a job's
+    stored state never resumes from state written by another.
+    """
     absolute = os.path.abspath(data_dir) if "://" not in data_dir else data_dir
-    tag = os.path.basename(absolute.rstrip("/")) + "-" + hashlib.sha1(absolute.encode()).hexdigest()[:10]
+    digest = hashlib.sha1(f"{__version__}:{absolute}".encode()).hexdigest()[:10]
+    tag = f"{os.path.basename(absolute.rstrip('/'))}-v{__version__}-{digest}"
     return f"{output_root(spark)}/{job}/{tag}"
 
 
