@@ -164,3 +164,21 @@ def test_segments_recommendations_forecast_run(spark):
     assert recs.groupby("user_id")["posicao"].max().le(10).all() and recs["produto_id"].notna().all()
     forecast = analytics.monthly_revenue_forecast(spark, data).collect()
     assert [r["horizonte"] for r in forecast] == [1, 2, 3]
+
+
+def test_review_holdout_rows(spark):
+    import hashlib
+
+    from shopstar.plans import reviews
+
+    data = sf_dir("sf0.01")
+    rows = reviews.flatten_reviews(spark, data).where("rating is not null and comment is not null").collect()
+    expected = set()
+    for r in rows:
+        date = r["review_date"].strftime("%Y-%m-%d %H:%M:%S.%f") if r["review_date"] else ""
+        key = f"{r['produto_id']}|{date}|{r['reviewer_email'] or ''}"
+        if hashlib.md5(key.encode()).hexdigest()[0] in "012":
+            expected.add((r["produto_id"], r["review_date"], r["reviewer_email"]))
+    got = analytics.review_low_rating_classifier(spark, data).collect()
+    assert {(r["produto_id"], r["review_date"], r["reviewer_email"]) for r in got} == expected
+    assert len(got) == sum(1 for r in rows if (r["produto_id"], r["review_date"], r["reviewer_email"]) in expected)
