@@ -224,17 +224,29 @@ def latest_product_prices(products: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def product_price_history(updates: DataFrame) -> DataFrame:
-    """Validity-dated versions of each product's price, without gaps or overlaps."""
-    distinct = updates.dropDuplicates(["update_id"])
-    w = Window.partitionBy("product_id").orderBy(*UPDATE_ORDER)
-    nxt = F.lead("changed_at").over(w)
-    return distinct.select(
+def product_price_history(updates: DataFrame, chunk: str = "day") -> DataFrame:
+    """Validity-dated versions of each product's price, without gaps or overlaps.
+
+    A version is valid until the next change of the same product. Changes
+    are linked inside (product, day) groups in parallel, so a product with a
+    large share of all changes is spread over many tasks; only each day's
+    last version looks up the first change of the product's next day with
+    changes, from a summary with one row per product and day.
+    """
+    distinct = updates.dropDuplicates(["update_id"]).withColumn("_b", F.date_trunc(chunk, "changed_at"))
+    in_chunk = Window.partitionBy("product_id", "_b").orderBy(*UPDATE_ORDER)
+    linked = distinct.withColumn("_next", F.lead("changed_at").over(in_chunk))
+    firsts = distinct.groupBy("product_id", "_b").agg(F.min("changed_at").alias("_first"))
+    following = firsts.withColumn(
+        "_next_chunk", F.lead("_first").over(Window.partitionBy("product_id").orderBy("_b"))
+    ).select("product_id", "_b", "_next_chunk")
+    versions = linked.join(following, ["product_id", "_b"])
+    return versions.select(
         F.col("product_id").alias("produto_id"),
         "update_id",
         lenient_double(F.col("price")).alias("preco"),
         F.col("changed_at").alias("valid_from"),
-        nxt.alias("valid_to"),
+        F.coalesce(F.col("_next"), F.col("_next_chunk")).alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 

@@ -203,3 +203,27 @@ def test_sessions_across_chunk_boundaries(spark):
     for chunk in ("hour", "day"):
         got = [tuple(r) for r in shopper_sessions(feed, chunk=chunk).collect()]
         assert sorted(got) == sorted(expected)
+
+
+def test_price_history_across_days(spark):
+    from shopstar.operators.feed import product_price_history
+    from shopstar.schemas import PRICE_UPDATES
+
+    t = dt.datetime(2025, 5, 1, 23, 0)
+    rows = [
+        (1, 7, "10", None, None, t),
+        (2, 7, "11", None, None, t),  # same instant, larger id comes after
+        (3, 7, "n/a", None, None, t + dt.timedelta(hours=2)),  # next day
+        (4, 7, "12", None, None, t + dt.timedelta(days=3)),
+        (4, 7, "12", None, None, t + dt.timedelta(days=3)),  # redelivered
+        (5, 8, "1", None, None, t),
+    ]
+    got = {r["update_id"]: (r["preco"], r["valid_from"], r["valid_to"], r["is_current"])
+           for r in product_price_history(spark.createDataFrame(rows, PRICE_UPDATES)).collect()}
+    assert got == {
+        1: (10.0, t, t, False),
+        2: (11.0, t, t + dt.timedelta(hours=2), False),
+        3: (None, t + dt.timedelta(hours=2), t + dt.timedelta(days=3), False),
+        4: (12.0, t + dt.timedelta(days=3), None, True),
+        5: (1.0, t, None, True),
+    }
