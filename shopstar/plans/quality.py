@@ -43,9 +43,22 @@ def classified_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.classify_lines(lines(spark, data_dir), read_users(spark, data_dir), read_products(spark, data_dir))
 
 
-def quarantine_invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantined cart lines, each with the first reason that applies."""
-    return classified_lines(spark, data_dir).where(F.col("reason").isNotNull())
+def quarantine_invalid_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Split cart lines into clean and quarantined tables; return the quarantined ones.
+
+    One pass writes every classified line into a table partitioned by
+    ``kind``: ``<out>/lines/kind=clean`` holds the clean lines and
+    ``<out>/lines/kind=quarantine`` the quarantined ones with their reason.
+    Each line lands in exactly one of them.
+    """
+    from shopstar.plans.star import dataset_folder
+
+    path = f"{out_dir or dataset_folder(spark, data_dir, 'line_quality')}/lines"
+    classified = classified_lines(spark, data_dir)
+    kind = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    classified.withColumn("kind", kind).write.mode("overwrite").partitionBy("kind").parquet(path)
+    quarantined = spark.read.schema(classified.schema).parquet(f"{path}/kind=quarantine")
+    return quarantined
 
 
 def reconcile_cart_totals(spark: SparkSession, data_dir: str) -> DataFrame:

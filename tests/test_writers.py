@@ -86,3 +86,24 @@ def test_partitioned_fact_replaces_only_written_months(spark, scratch_dir):
     assert per_month == {**first, "2026-01": 5}
     result = star.write_fact_partitioned(spark, data, out_dir=scratch_dir)
     assert {r["ano_mes"]: r["rows"] for r in result.collect()} == first
+
+
+def test_line_quarantine_tables(spark, scratch_dir):
+    from shopstar.plans import quality
+
+    data = sf_dir(DATA)
+    quarantined = quality.quarantine_invalid_lines(spark, data, out_dir=scratch_dir)
+    clean = spark.read.parquet(os.path.join(scratch_dir, "lines", "kind=clean"))
+    assert clean.where(F.col("reason").isNotNull()).count() == 0
+    assert quarantined.where(F.col("reason").isNull()).count() == 0
+    assert clean.count() + quarantined.count() == fact(spark, data).count()
+
+
+def test_page_quarantine_table(spark, scratch_dir):
+    from shopstar.plans import pages
+
+    data = sf_dir(DATA)
+    listed = pages.quarantine_bad_pages(spark, data, out_dir=scratch_dir).count()
+    records = pages.read_json_envelope(spark, data, out_dir=scratch_dir)
+    written = spark.read.parquet(os.path.join(scratch_dir, "quarantine"))
+    assert written.count() == listed and records.count() > 0
