@@ -86,6 +86,12 @@ class ScratchTables:
         self._made.append(path)
         return self.spark.read.parquet(path)
 
+    def path(self, name: str) -> str:
+        """A location under this object's folder for output written by other means."""
+        path = f"{self.root}/{name}"
+        self._made.append(path)
+        return path
+
     def drop(self, name: str) -> None:
         path = f"{self.root}/{name}"
         if path in self._made:
