@@ -19,12 +19,13 @@ overwritten by the same job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import uuid
 
-from shopstar.functions.calendar import DEFAULT_END_DATE, DEFAULT_SEED, order_date
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopstar.functions.calendar import DEFAULT_END_DATE, DEFAULT_SEED, order_date
 from shopstar.functions.money import line_amounts
 from shopstar.operators.feed import winning_events
 from shopstar.operators.flatten import explode_lines
@@ -123,7 +124,7 @@ class CartStateStore:
 
     def _rewrite(self, new_state: DataFrame, full: bool) -> None:
         mode = "static" if full else "dynamic"
-        touched = sorted(self._write(new_state, "state", mode, []))
+        touched = sorted(self._write(new_state, "state", mode, [], staged=True))
         staged = self.state().where(F.col("bucket").isin(touched)) if touched else self.state().limit(0)
         live = staged.where(F.col("op") != "delete")
         lines = explode_lines(live, [F.col("cart_id").alias("pedido_id"), F.col("userId").alias("cliente_id"),
@@ -144,16 +145,22 @@ class CartStateStore:
         ).groupBy("bucket", "dia").agg(F.count(F.lit(1)).alias("carts"), F.sum("_net").alias("faturamento"))
         self._write(daily, "daily", mode, touched)
 
-    def _write(self, df: DataFrame, table: str, mode: str, touched: list[int]) -> set[int]:
+    def _write(self, df: DataFrame, table: str, mode: str, touched: list[int], staged: bool = False) -> set[int]:
         """Replace the touched buckets of ``table`` with ``df`` (all of it when ``mode`` is static).
 
-        A touched bucket left without rows loses its old folder, since a
-        dynamic overwrite only replaces buckets that receive rows.
+        ``staged`` first writes ``df`` to a staging folder, needed when ``df``
+        reads the table it replaces. The buckets that receive rows are
+        observed during the write; a touched bucket left without rows loses
+        its old folder, since a dynamic overwrite only replaces buckets that
+        receive rows.
         """
-        staged = self._stage(df, f"out-{table}")
-        present = {r["bucket"] for r in staged.select("bucket").distinct().collect()}
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", mode)
+        if staged:
+            df = self._stage(df, f"out-{table}")
+        obs = Observation(f"buckets-{table}-{uuid.uuid4().hex[:8]}")
+        observed = df.observe(obs, F.collect_set("bucket").alias("buckets"))
+        (observed.write.mode("overwrite").option("partitionOverwriteMode", mode)
          .partitionBy("bucket").parquet(self.path(table)))
+        present = set(obs.get["buckets"] or [])
         if mode == "dynamic":
             for b in set(touched) - present:
                 self._delete(f"{self.path(table)}/bucket={b}")
