@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""Expected SQL (DuckDB dialect) stating what several jobs return.
 
 Each ``sql/<query>.sql`` file is one statement over the raw tables
 registered as views under their own names; it builds on a shared prelude
@@ -34,7 +34,7 @@ def _strip_comments(text: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--")).strip()
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The full statement for query ``name``: prelude plus the query body."""
     prelude = _strip_comments((SQL_DIR / f"{_prelude(name)}.sql").read_text())
     body = _strip_comments((SQL_DIR / f"{name}.sql").read_text())
@@ -44,5 +44,5 @@ def reference_sql(name: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of the queries that have reference SQL."""
+    """Names of the queries that have expected SQL."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in PRELUDES)

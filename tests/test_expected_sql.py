@@ -1,9 +1,9 @@
-"""Every job that has reference SQL returns exactly the rows the SQL states."""
+"""Every job that has expected SQL returns exactly the rows the SQL states."""
 
 import pytest
 
 from shopstar.plans import analytics, feed, quality, reports, reviews, star, streams
-from shopstar.plans.reference_sql import available, reference_sql
+from shopstar.plans.expected_sql import available, expected_sql
 from tests.compare import assert_same
 from tests.conftest import sf_dir
 
@@ -17,6 +17,6 @@ for module in (reports, star, quality, feed, reviews, streams, analytics):
 
 @pytest.mark.parametrize("data", ["sf0.001", "odd", "sf0.01"])
 @pytest.mark.parametrize("name", available())
-def test_matches_reference_sql(spark, name, data):
+def test_matches_expected_sql(spark, name, data):
     job = JOBS[name]
-    assert_same(job(spark, sf_dir(data)), sf_dir(data), reference_sql(name))
+    assert_same(job(spark, sf_dir(data)), sf_dir(data), expected_sql(name))

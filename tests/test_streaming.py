@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shopstar.plans import streams
-from shopstar.plans.reference_sql import reference_sql
+from shopstar.plans.expected_sql import expected_sql
 from tests.compare import assert_same
 from tests.conftest import sf_dir
 
@@ -48,9 +48,9 @@ def test_stream_over_batches_and_restarts(spark, landing_dir, job):
         _land(landing_dir, parts[i], f"part-{i}")
     _land(landing_dir, parts[1], "part-1-redelivered")  # input already processed, landed again
     result = fn(spark, landing_dir, **kwargs)  # restart from the saved progress
-    assert_same(result, landing_dir, reference_sql(job))
+    assert_same(result, landing_dir, expected_sql(job))
     again = fn(spark, landing_dir, **kwargs)  # nothing new: same result
-    assert_same(again, landing_dir, reference_sql(job))
+    assert_same(again, landing_dir, expected_sql(job))
 
 
 def test_refresh_star_incremental_runs(spark, scratch_dir):
@@ -62,4 +62,4 @@ def test_refresh_star_incremental_runs(spark, scratch_dir):
     streams.refresh_star_incremental(spark, data, out_dir=out, buckets=4, up_to=cuts[1]).collect()
     streams.refresh_star_incremental(spark, data, out_dir=out, buckets=4, up_to=cuts[1]).collect()  # rerun
     result = streams.refresh_star_incremental(spark, data, out_dir=out, buckets=4)
-    assert_same(result, data, reference_sql("refresh_star_incremental"))
+    assert_same(result, data, expected_sql("refresh_star_incremental"))
