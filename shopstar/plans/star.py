@@ -97,30 +97,41 @@ def build_star(spark: SparkSession, products: DataFrame, users: DataFrame, carts
                seed: int = DEFAULT_SEED, end_date: str = DEFAULT_END_DATE) -> dict:
     """Build the five model tables from raw collections and write them as Parquet.
 
-    The fact is written first and the calendar, wide table and summary are
-    read from it, so cart lines are exploded and priced once. Returns the
-    row count of each table plus the validation report and sales summary
-    (also written, as one-row tables).
+    Independent writes run as concurrent Spark jobs, in two waves: the two
+    dimensions, the fact and the calendar first; then the wide table, the
+    validation report and the sales summary, which read the written fact,
+    so cart lines are exploded and priced once. Returns the row count of
+    each model table (the report and summary are written as one-row tables).
     """
     p_dim = model.dim_products(products)
     c_dim = model.dim_customers(users)
-    counts = {
-        "dim_produtos": write_parquet(p_dim, f"{out_dir}/dim_produtos"),
-        "dim_clientes": write_parquet(c_dim, f"{out_dir}/dim_clientes"),
+    calendar = model.dim_calendar(model.date_spine(model.cart_order_dates(carts, seed=seed, end_date=end_date)))
+    first = {
+        "dim_produtos": p_dim,
+        "dim_clientes": c_dim,
+        "fato_vendas": model.fact_sales(carts, seed=seed, end_date=end_date),
+        "dim_calendario": calendar,
     }
-    counts["fato_vendas"] = write_parquet(model.fact_sales(carts, seed=seed, end_date=end_date), f"{out_dir}/fato_vendas")
+    counts = _write_all(first, out_dir)
     written_fact = spark.read.schema(FACT_SALES).parquet(f"{out_dir}/fato_vendas")
-    calendar = model.dim_calendar(model.date_spine(model.cart_order_dates(carts, seed=seed, end_date=end_date)))
-    counts["dim_calendario"] = write_parquet(calendar, f"{out_dir}/dim_calendario")
-    counts["vendas_completo"] = write_parquet(
-        model.wide_sales(written_fact, p_dim, c_dim), f"{out_dir}/vendas_completo"
-    )
     lines = flatten.explode_cart_items(carts)
     cart_users = carts.where(F.size("products.id") > 0).select(F.col("userId").alias("cliente_id"))
-    report = validation_report(lines, cart_users, users, products)
-    write_parquet(report, f"{out_dir}/validation_report")
-    write_parquet(sales_summary(written_fact), f"{out_dir}/sales_summary")
-    return counts
+    second = {
+        "vendas_completo": model.wide_sales(written_fact, p_dim, c_dim),
+        "validation_report": validation_report(lines, cart_users, users, products),
+        "sales_summary": sales_summary(written_fact),
+    }
+    counts.update(_write_all(second, out_dir))
+    return {name: counts[name] for name in STAR_TABLES}
+
+
+def _write_all(tables: dict[str, DataFrame], out_dir: str) -> dict[str, int]:
+    """Write several tables as concurrent Spark jobs; row counts by name."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = {name: pool.submit(write_parquet, df, f"{out_dir}/{name}") for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def build_star_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
