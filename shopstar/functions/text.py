@@ -43,3 +43,12 @@ def unparseable(s: Column) -> Column:
 def full_name(first: Column, last: Column) -> Column:
     """First name, a space, last name; nulls count as empty; outer space removed."""
     return strip_unicode(F.concat_ws(" ", F.coalesce(first, F.lit("")), F.coalesce(last, F.lit(""))))
+
+
+# Label of products without a brand.
+DEFAULT_BRAND = "Sem marca"
+
+
+def default_brand(brand: Column) -> Column:
+    """The brand, or the default label when it is null; an empty brand stays empty."""
+    return F.coalesce(brand, F.lit(DEFAULT_BRAND))

@@ -19,13 +19,10 @@ from shopstar.functions.calendar import (
     order_date,
 )
 from shopstar.functions.money import line_amounts
-from shopstar.functions.text import full_name, lenient_double
+from shopstar.functions.text import default_brand, full_name, lenient_double
 from shopstar.operators.flatten import explode_cart_items
 from shopstar.schemas import DIM_CALENDAR, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES
 
-DEFAULT_BRAND = "Sem marca"  # label for products without a brand
-
-
 def dim_products(products: DataFrame) -> DataFrame:
     """Product dimension: default brand, leniently parsed list price, price band.
 
@@ -36,7 +33,7 @@ def dim_products(products: DataFrame) -> DataFrame:
         F.col("id").alias("produto_id"),
         F.col("title").alias("titulo"),
         F.col("category").alias("categoria"),
-        F.coalesce(F.col("brand"), F.lit(DEFAULT_BRAND)).alias("marca"),
+        default_brand(F.col("brand")).alias("marca"),
         preco.alias("preco"),
         price_band(preco).alias("faixa_preco"),
         F.col("rating").alias("avaliacao"),

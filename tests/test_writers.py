@@ -107,3 +107,15 @@ def test_page_quarantine_table(spark, scratch_dir):
     records = pages.read_json_envelope(spark, data, out_dir=scratch_dir)
     written = spark.read.parquet(os.path.join(scratch_dir, "quarantine"))
     assert written.count() == listed and records.count() > 0
+
+
+def test_sql_over_published_tables(spark):
+    from shopstar.plans import reports, star_sql
+
+    data = sf_dir(DATA)
+    star.publish_star_tables(spark, data).collect()
+    for name in star_sql.STATEMENTS:
+        by_sql = star_sql.run(spark, name)
+        by_frames = getattr(reports, name)(spark, data)
+        assert by_sql.columns == by_frames.columns
+        _same_rows(by_sql, by_frames)
