@@ -63,38 +63,62 @@ def delay_seconds() -> F.Column:
     return F.floor(_delay_micros() / F.lit(1_000_000)).cast("bigint")
 
 
-def late_events_report(feed: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
-    """Events that landed late, or after a newer event of the same cart had landed."""
-    events = distinct_events(feed)
-    newer_first = Window.partitionBy("cart_id").orderBy(F.desc("event_time"), F.desc("event_id")).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    earliest_newer_landing = F.min("landed_at").over(newer_first)
-    flagged = events.select(
+def late_events_report(feed: DataFrame, late_after_seconds: int = 3600, chunk: str = "day") -> DataFrame:
+    """Events that landed late, or after a newer event of the same cart had landed.
+
+    "Newer" means a larger (event_time, event_id). Windows run per (cart,
+    day of event time), so one busy cart is spread over many tasks; the
+    earliest landing among a cart's later days comes from a summary with
+    one row per cart and day.
+    """
+    events = distinct_events(feed).withColumn("_b", F.date_trunc(chunk, "event_time"))
+    newer_in_chunk = Window.partitionBy("cart_id", "_b").orderBy(F.desc("event_time"), F.desc("event_id")) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    per_chunk = events.groupBy("cart_id", "_b").agg(F.min("landed_at").alias("_chunk_min"))
+    later_chunks = Window.partitionBy("cart_id").orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
+    later = per_chunk.select("cart_id", "_b", F.min("_chunk_min").over(later_chunks).alias("_later_min"))
+    flagged = events.withColumn("_in_min", F.min("landed_at").over(newer_in_chunk)).join(later, ["cart_id", "_b"])
+    earliest_newer = F.least(F.col("_in_min"), F.col("_later_min"))
+    out = flagged.select(
         "event_id", "cart_id", "op", "event_time", "landed_at",
         delay_seconds().alias("delay_seconds"),
-        F.coalesce(earliest_newer_landing < F.col("landed_at"), F.lit(False)).alias("superseded"),
+        F.coalesce(earliest_newer < F.col("landed_at"), F.lit(False)).alias("superseded"),
         (_delay_micros() > F.lit(late_after_seconds * 1_000_000)).alias("_late"),
     )
-    return flagged.where(F.col("_late") | F.col("superseded")).drop("_late")
-
-
-def cart_version_changes(feed: DataFrame) -> DataFrame:
-    """Each event as a numbered version of its cart with the change in net value."""
-    events = distinct_events(feed)
-    w = Window.partitionBy("cart_id").orderBy("event_time", "event_id")
-    versions = events.select(
-        "event_id", "cart_id", "event_time",
-        F.row_number().over(w).cast("int").alias("version"),
-        "op",
-        F.when(F.col("op") != "delete", cart_net_value(F.coalesce(F.col("products"), F.array())))
-        .alias("net_value"),
+    return out.where(F.col("_late") | F.col("superseded")).drop("_late")
+
+
+def cart_version_changes(feed: DataFrame, chunk: str = "day") -> DataFrame:
+    """Each event as a numbered version of its cart with the change in net value.
+
+    Versions are numbered per (cart, day of event time) and shifted by the
+    number of the cart's events on earlier days; the first version of a day
+    takes its previous value from the last version of the cart's previous
+    day with events. Both come from a summary with one row per cart and day.
+    """
+    events = distinct_events(feed).select(
+        "event_id", "cart_id", "op", "event_time", F.date_trunc(chunk, "event_time").alias("_b"),
+        F.when(F.col("op") != "delete", cart_net_value(F.coalesce(F.col("products"), F.array()))).alias("net_value"),
+    )
+    in_chunk = Window.partitionBy("cart_id", "_b").orderBy("event_time", "event_id")
+    local = events.withColumn("_rn", F.row_number().over(in_chunk)).withColumn(
+        "_prev_in", F.lag("net_value").over(in_chunk)
+    )
+    per_chunk = events.groupBy("cart_id", "_b").agg(
+        F.count(F.lit(1)).alias("_n"), F.max_by("net_value", F.struct("event_time", "event_id")).alias("_last")
+    )
+    by_chunk = Window.partitionBy("cart_id").orderBy("_b")
+    offsets = per_chunk.select(
+        "cart_id", "_b",
+        F.coalesce(F.sum("_n").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        F.lag("_last").over(by_chunk).alias("_prev_chunk"),
     )
-    prev = F.lag("net_value").over(w)
+    versions = local.join(offsets, ["cart_id", "_b"])
+    previous = F.when(F.col("_rn") == 1, F.col("_prev_chunk")).otherwise(F.col("_prev_in"))
     return versions.select(
-        "event_id", "cart_id", "version", "op", "net_value",
-        prev.alias("previous_net"),
-        (F.col("net_value") - prev).cast("decimal(18,2)").alias("delta"),
+        "event_id", "cart_id", (F.col("_off") + F.col("_rn")).cast("int").alias("version"), "op", "net_value",
+        previous.alias("previous_net"),
+        (F.col("net_value") - previous).cast("decimal(18,2)").alias("delta"),
     )
 
 

@@ -227,3 +227,33 @@ def test_price_history_across_days(spark):
         4: (12.0, t + dt.timedelta(days=3), None, True),
         5: (1.0, t, None, True),
     }
+
+
+def test_feed_windows_across_days(spark):
+    from shopstar.operators.feed import cart_version_changes, late_events_report
+    from shopstar.schemas import CART_FEED
+
+    t = dt.datetime(2025, 5, 1, 23, 30)
+    h = dt.timedelta(hours=1)
+    rows = [
+        # cart 1: versions over three days; the newest event lands first
+        (1, 1, "upsert", t, t + 50 * h, 5, [_line(1, 1, 10.0, 0.0)]),
+        (2, 1, "upsert", t + h, t + 49 * h, 5, [_line(1, 2, 10.0, 0.0)]),
+        (3, 1, "delete", t + 30 * h, t + 48 * h, 5, None),
+        (4, 1, "upsert", t + 31 * h, t + 31 * h, 5, []),
+        (4, 1, "upsert", t + 31 * h, t + 31 * h, 5, []),  # redelivered
+        (5, 2, "upsert", t, t, 6, [_line(1, 1, 1.0, 0.0)]),
+    ]
+    feed = spark.createDataFrame(rows, CART_FEED)
+    for chunk in ("day", "hour"):
+        v = {r["event_id"]: (r["version"], r["net_value"], r["previous_net"], r["delta"])
+             for r in cart_version_changes(feed, chunk=chunk).collect()}
+        assert v == {
+            1: (1, Decimal("10.00"), None, None),
+            2: (2, Decimal("20.00"), Decimal("10.00"), Decimal("10.00")),
+            3: (3, None, Decimal("20.00"), None),
+            4: (4, Decimal("0.00"), None, None),
+            5: (1, Decimal("1.00"), None, None),
+        }
+        late = {r["event_id"]: (r["delay_seconds"], r["superseded"]) for r in late_events_report(feed, chunk=chunk).collect()}
+        assert late == {1: (50 * 3600, True), 2: (48 * 3600, True), 3: (18 * 3600, True)}
