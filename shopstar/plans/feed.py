@@ -32,8 +32,19 @@ def feed_landing_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return fd.feed_landing_delay_profile(read_cart_feed(spark, data_dir))
 
 
-def latest_product_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fd.latest_product_prices(read_products(spark, data_dir), read_price_updates(spark, data_dir))
+def latest_product_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the newest price changes into the product table and write it.
+
+    The merged table replaces the previous one; being a max over changes, a
+    rerun writes the same rows.
+    """
+    from shopstar.plans.star import dataset_folder
+    from shopstar.sources.catalog import write_parquet
+
+    path = f"{out_dir or dataset_folder(spark, data_dir, 'product_prices')}/dim_produtos_precos"
+    merged = fd.latest_product_prices(read_products(spark, data_dir), read_price_updates(spark, data_dir))
+    write_parquet(merged, path)
+    return spark.read.schema(merged.schema).parquet(path)
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
