@@ -83,21 +83,23 @@ def quarantine_bad_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def counted_pages(pages: DataFrame, collection: str | None = None) -> DataFrame:
-    """Page rows (body included) whose records count."""
-    if collection is not None:
-        pages = pages.where(F.col("collection") == collection)
-    ok = classify_pages(pages).where(F.col("reason").isNull()).select("page_id")
-    return pages.join(ok, "page_id", "left_semi")
+def _latest_usable(parsed: DataFrame, records_col: str) -> DataFrame:
+    """Of the usable pages (status 200, records parsed), the latest fetch per
+    (collection, skip); ties go to the larger page id."""
+    usable = parsed.where((F.col("status") == 200) & F.col(records_col).isNotNull())
+    latest_first = Window.partitionBy("collection", "skip").orderBy(F.desc("fetched_at"), F.desc("page_id"))
+    return usable.withColumn("_rank", F.row_number().over(latest_first)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def read_records(pages: DataFrame, collection: str) -> DataFrame:
     """``page_id, skip, position`` and the typed record fields of every counted
-    page of ``collection``."""
-    counted = counted_pages(pages, collection)
-    exploded = counted.select(
-        "page_id", "skip", F.posexplode(parse_records(F.col("body"), collection)).alias("position", "r")
+    page of ``collection``. Each body is parsed once."""
+    parsed = pages.where(F.col("collection") == collection).select(
+        "page_id", "collection", "skip", "status", "fetched_at",
+        parse_records(F.col("body"), collection).alias("_records"),
     )
+    counted = _latest_usable(parsed, "_records")
+    exploded = counted.select("page_id", "skip", F.posexplode("_records").alias("position", "r"))
     return exploded.select("page_id", "skip", F.col("position").cast("int").alias("position"), "r.*")
 
 
@@ -148,14 +150,21 @@ def _field_kinds(records: pd.Series) -> pd.Series:
 
 
 def landed_schema_report(pages: DataFrame) -> DataFrame:
-    """Which top-level fields the landed records carry, how often, and whether declared."""
-    counted = counted_pages(pages)
+    """Which top-level fields the landed records carry, how often, and whether declared.
+
+    Bodies are parsed once into the JSON text of each record (a body that is
+    not valid JSON, or has no array under its collection key, parses to
+    null and is not counted), then each record's fields are typed by a
+    small Arrow-batched helper.
+    """
     record_texts = None
     for c in COLLECTIONS:
         texts = F.from_json(F.col("body"), T.StructType([T.StructField(c, T.ArrayType(T.StringType()))]))[c]
         record_texts = F.when(F.col("collection") == c, texts) if record_texts is None else record_texts.when(
             F.col("collection") == c, texts)
-    records = counted.select("collection", F.explode(record_texts).alias("record"))
+    parsed = pages.select("page_id", "collection", "skip", "status", "fetched_at", record_texts.alias("_texts"))
+    counted = _latest_usable(parsed, "_texts")
+    records = counted.select("collection", F.explode("_texts").alias("record"))
     fields = records.select("collection", F.explode(_field_kinds(F.col("record"))).alias("f")).select(
         "collection", "f.field", "f.kind"
     )
