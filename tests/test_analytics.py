@@ -182,3 +182,49 @@ def test_review_holdout_rows(spark):
     got = analytics.review_low_rating_classifier(spark, data).collect()
     assert {(r["produto_id"], r["review_date"], r["reviewer_email"]) for r in got} == expected
     assert len(got) == sum(1 for r in rows if (r["produto_id"], r["review_date"], r["reviewer_email"]) in expected)
+
+
+def test_recommendations_on_held_out_carts(spark):
+    from shopstar.operators import learning
+
+    data = sf_dir("sf0.01")
+    known = lines(spark, data).where("cliente_id is not null and produto_id is not null")
+    held = F.abs(F.xxhash64("pedido_id")) % 5 == 1
+    train, test = known.where(~held), known.where(held)
+    recs = learning.product_recommendations(train, k=10).select(F.col("user_id").alias("u"), F.col("produto_id").alias("p"))
+    truth = test.select(F.col("cliente_id").alias("u"), F.col("produto_id").alias("p")).distinct()
+    popular = train.groupBy(F.col("produto_id").alias("p")).count().orderBy(F.desc("count"), "p").limit(10).select("p")
+    als_hits = truth.join(recs, ["u", "p"]).select("u").distinct().count()
+    pop_hits = truth.join(popular, "p").select("u").distinct().count()
+    # Hit users: held-out shoppers with at least one of their held-out products recommended.
+    assert als_hits >= 0.9 * pop_hits
+
+
+def test_segments_separate(spark):
+    from pyspark.ml.evaluation import ClusteringEvaluator
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    seg = analytics.customer_segments_kmeans(spark, sf_dir("sf0.01"))
+    f = seg.select(
+        "segment",
+        F.log1p(F.greatest(F.col("recency").cast("double"), F.lit(0.0))).alias("r"),
+        F.log1p(F.col("frequency").cast("double")).alias("f"),
+        F.log1p(F.greatest(F.col("monetary").cast("double"), F.lit(0.0))).alias("m"),
+    )
+    v = VectorAssembler(inputCols=["r", "f", "m"], outputCol="v").transform(f)
+    z = StandardScaler(inputCol="v", outputCol="z", withMean=True, withStd=True).fit(v).transform(v)
+    assert ClusteringEvaluator(featuresCol="z", predictionCol="segment").evaluate(z) >= 0.3
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "sf0.1"])
+def test_forecast_backtest(spark, data):
+    from shopstar.operators import learning
+
+    monthly = reports.monthly_revenue(fact(spark, sf_dir(data))).toPandas()
+    history, future = monthly.iloc[:-3], monthly.iloc[-3:]
+    forecast = learning.monthly_revenue_forecast(spark.createDataFrame(history), 3).toPandas()
+    assert list(forecast["ano_mes"]) == list(future["ano_mes"])
+    actual = future["faturamento"].astype(float).to_numpy()
+    trend_error = np.abs(forecast["faturamento_previsto"].to_numpy() - actual).mean() / actual.mean()
+    naive_error = np.abs(float(history["faturamento"].iloc[-1]) - actual).mean() / actual.mean()
+    assert trend_error < naive_error and trend_error < 0.15
