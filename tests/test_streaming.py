@@ -63,3 +63,42 @@ def test_refresh_star_incremental_runs(spark, scratch_dir):
     streams.refresh_star_incremental(spark, data, out_dir=out, buckets=4, up_to=cuts[1]).collect()  # rerun
     result = streams.refresh_star_incremental(spark, data, out_dir=out, buckets=4)
     assert_same(result, data, expected_sql("refresh_star_incremental"))
+
+
+def test_stream_recovers_from_a_crash_mid_batch(spark, landing_dir, monkeypatch):
+    from shopstar.streaming.cart_state import CartStateStore
+
+    parts = _landing_parts(sf_dir("odd"), 3)
+    for i, part in enumerate(parts):
+        _land(landing_dir, part, f"part-{i}")
+    original = CartStateStore._write
+    crashes = {"left": 1}
+
+    def crash_once(self, df, table, mode, touched, staged=False):
+        if table == "fact" and crashes["left"]:
+            crashes["left"] -= 1
+            raise RuntimeError("simulated failure after the state was written")  # made up for the test
+        return original(self, df, table, mode, touched, staged)
+
+    monkeypatch.setattr(CartStateStore, "_write", crash_once)
+    with pytest.raises(Exception):
+        streams.stream_feed_to_fact(spark, landing_dir, buckets=4, max_files_per_trigger=1).collect()
+    result = streams.stream_feed_to_fact(spark, landing_dir, buckets=4, max_files_per_trigger=1)
+    assert crashes["left"] == 0
+    assert_same(result, landing_dir, expected_sql("stream_feed_to_fact"))
+
+
+
+
+def test_write_fact_partitioned_reads_back_as_the_fact(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from shopstar.plans import star
+    from shopstar.plans.inputs import fact
+
+    data = sf_dir("odd")
+    star.write_fact_partitioned(spark, data, out_dir=scratch_dir).collect()
+    back = spark.read.parquet(os.path.join(scratch_dir, "fato_vendas"))
+    expected = fact(spark, data).withColumn("ano_mes", F.date_format("data_pedido", "yyyy-MM"))
+    back = back.select(*expected.columns)
+    assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
