@@ -88,8 +88,6 @@ def test_stream_recovers_from_a_crash_mid_batch(spark, landing_dir, monkeypatch)
     assert_same(result, landing_dir, expected_sql("stream_feed_to_fact"))
 
 
-
-
 def test_write_fact_partitioned_reads_back_as_the_fact(spark, scratch_dir):
     from pyspark.sql import functions as F
 
