@@ -57,8 +57,8 @@ def quarantine_invalid_lines(spark: SparkSession, data_dir: str, out_dir: str |
     classified = classified_lines(spark, data_dir)
     kind = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
     classified.withColumn("kind", kind).write.mode("overwrite").partitionBy("kind").parquet(path)
-    quarantined = spark.read.schema(classified.schema).parquet(f"{path}/kind=quarantine")
-    return quarantined
+    written = spark.read.schema(classified.schema.add("kind", "string")).parquet(path)
+    return written.where(F.col("kind") == "quarantine").drop("kind")
 
 
 def reconcile_cart_totals(spark: SparkSession, data_dir: str) -> DataFrame:

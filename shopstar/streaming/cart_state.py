@@ -63,10 +63,10 @@ class CartStateStore:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def exists(self) -> bool:
+    def exists(self, table: str = "state") -> bool:
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path("state"))
+        p = jvm.org.apache.hadoop.fs.Path(self.path(table))
         return bool(p.getFileSystem(conf).exists(p))
 
     def state(self) -> DataFrame:
@@ -76,12 +76,16 @@ class CartStateStore:
 
     def fact(self) -> DataFrame:
         schema = T.StructType(FACT_SALES.fields + [T.StructField("bucket", T.IntegerType())])
+        if not self.exists("fact"):
+            return self.spark.createDataFrame([], schema).drop("bucket")
         return self.spark.read.schema(schema).parquet(self.path("fact")).drop("bucket")
 
     def daily(self) -> DataFrame:
         """Days of the winning event time of carts with an upsert state: carts and net revenue."""
         schema = "bucket int, dia date, carts bigint, faturamento decimal(28,2)"
-        return self.spark.read.schema(schema).parquet(self.path("daily")).groupBy("dia").agg(
+        daily = (self.spark.read.schema(schema).parquet(self.path("daily")) if self.exists("daily")
+                 else self.spark.createDataFrame([], schema))
+        return daily.groupBy("dia").agg(
             F.sum("carts").alias("carts"), F.sum("faturamento").cast("decimal(18,2)").alias("faturamento")
         )
 
