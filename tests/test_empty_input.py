@@ -16,9 +16,10 @@ def _jobs():
             if not inspect.isfunction(fn) or fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
             params = list(inspect.signature(fn).parameters.values())
-            returns = inspect.signature(fn).return_annotation
-            if returns in ("DataFrame", "pyspark.sql.DataFrame") and [p.name for p in params[:2]] == ["spark", "data_dir"] and all(
-                    p.default is not inspect.Parameter.empty for p in params[2:]):
+            returns_frame = inspect.signature(fn).return_annotation == "DataFrame"
+            takes_folder = [p.name for p in params[:2]] == ["spark", "data_dir"]
+            rest_optional = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if returns_frame and takes_folder and rest_optional:
                 jobs[name] = fn
     return jobs
 
