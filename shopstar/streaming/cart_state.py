@@ -109,6 +109,7 @@ class CartStateStore:
             "cart_id", "event_time", "event_id", "op", "userId", "products", self.bucket_of(F.col("cart_id")).alias("bucket")
         )
         staged_winners = self._stage(winners, "winners")
+        # At most ``buckets`` small integers reach the driver.
         touched = [r["bucket"] for r in staged_winners.select("bucket").distinct().collect()]
         if not touched:
             return
