@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shopstar.session import ScratchTables
@@ -135,25 +137,36 @@ def copurchase_product_rank(carts: DataFrame, damping: float = 0.85, tol: float
         return spark.createDataFrame([], "produto_id bigint, score double")
     teleport = (1.0 - damping) / n
     ranks = scratch.put(nodes.select("produto_id", F.lit(1.0 / n).alias("score")), "ranks-0")
+    # Mass on nodes without links, spread uniformly at the next step.
+    dangling = nodes.where(F.col("_w") == 0).count() / n
     inc_small = inc.select("cart_id", "produto_id")
     for i in range(1, max_iter + 1):
         state = nodes.join(ranks, "produto_id")
         x = state.select("produto_id", F.when(F.col("_w") > 0, F.col("score") / F.col("_w")).otherwise(0.0).alias("_x"))
         s_c = inc_small.join(x, "produto_id").groupBy("cart_id").agg(F.sum("_x").alias("_s"))
         sum_s = inc_small.join(s_c, "cart_id").groupBy("produto_id").agg(F.sum("_s").alias("_sum_s"))
-        dangling = state.where(F.col("_w") == 0).select(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
-        new = scratch.put(state.join(sum_s, "produto_id", "left").select(
-            "produto_id",
+        new = state.join(sum_s, "produto_id", "left").select(
+            "produto_id", "_w",
             (F.lit(teleport) + F.lit(damping) * (
                 F.coalesce(F.col("_sum_s"), F.lit(0.0))
                 - F.col("_k") * F.when(F.col("_w") > 0, F.col("score") / F.col("_w")).otherwise(0.0)
-                + dangling / F.lit(float(n))
+                + F.lit(dangling / n)
             )).alias("score"),
             F.col("score").alias("_old"),
-        ), f"ranks-{i}")
+        )
+        # The convergence test and the next step's dangling mass are
+        # observed while the round is written: one Spark job per round.
+        obs = Observation(f"rank-{i}-{uuid.uuid4().hex[:8]}")
+        observed = new.observe(
+            obs,
+            F.max(F.abs(F.col("score") - F.col("_old"))).alias("d"),
+            F.min("score").alias("m"),
+            F.coalesce(F.sum(F.when(F.col("_w") == 0, F.col("score"))), F.lit(0.0)).alias("dangling"),
+        )
+        ranks = scratch.put(observed.select("produto_id", "score"), f"ranks-{i}")
         scratch.drop(f"ranks-{i - 1}")
-        delta = new.agg(F.max(F.abs(F.col("score") - F.col("_old"))).alias("d"), F.min("score").alias("m")).first()
-        ranks = new.select("produto_id", "score")
-        if delta["d"] <= tol * delta["m"]:
+        stats = obs.get
+        dangling = stats["dangling"]
+        if stats["d"] <= tol * stats["m"]:
             break
     return ranks
