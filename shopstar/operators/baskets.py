@@ -14,6 +14,7 @@ import math
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -85,15 +86,23 @@ def copurchase_components(carts: DataFrame, max_rounds: int = 100) -> DataFrame:
     Min-label propagation over the basket-product incidence: each round a
     basket takes the smallest label of its products and each product the
     smallest label of its baskets. Stops when no label changes. Each round's
-    labels are written as a scratch table and read back.
+    labels are written as a scratch table and read back; the incidence is
+    partitioned once and kept for all rounds.
     """
     spark = carts.sparkSession
     scratch = ScratchTables(spark, "components")
     inc = scratch.put(basket_items(carts), "incidence")
     labels = scratch.put(inc.select("produto_id").distinct().withColumn("label", F.col("produto_id")), "labels-0")
+    # Partitioned once by product and once by basket and kept, so rounds
+    # shuffle only labels, never the incidence.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_product = inc.repartition(parts, "produto_id").persist(StorageLevel.MEMORY_AND_DISK)
+    by_basket = inc.repartition(parts, "cart_id").persist(StorageLevel.MEMORY_AND_DISK)
+    by_product.count()
+    by_basket.count()
     for i in range(1, max_rounds + 1):
-        basket_min = inc.join(labels, "produto_id").groupBy("cart_id").agg(F.min("label").alias("_m"))
-        proposed = inc.join(basket_min, "cart_id").groupBy("produto_id").agg(F.min("_m").alias("_m"))
+        basket_min = by_product.join(labels, "produto_id").groupBy("cart_id").agg(F.min("label").alias("_m"))
+        proposed = by_basket.join(basket_min, "cart_id").groupBy("produto_id").agg(F.min("_m").alias("_m"))
         new_labels = scratch.put(labels.join(proposed, "produto_id", "left").select(
             "produto_id", F.least("label", F.coalesce("_m", "label")).alias("label"),
             (F.coalesce(F.col("_m"), F.col("label")) < F.col("label")).alias("_changed"),
@@ -102,6 +111,8 @@ def copurchase_components(carts: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = new_labels.select("produto_id", "label")
         if new_labels.where("_changed").limit(1).count() == 0:
             break
+    by_product.unpersist()
+    by_basket.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     result = labels.join(sizes, "label").select("produto_id", F.col("label").alias("component"), "component_size")
     return scratch.put(result, "components")
@@ -121,7 +132,8 @@ def copurchase_product_rank(carts: DataFrame, damping: float = 0.85, tol: float
 
     and W(u) = sum over baskets c holding u of (|c| - 1). Power iteration
     until the largest change is below ``tol`` times the smallest score; each
-    round's scores are written as a scratch table and read back.
+    round's scores are written as a scratch table and read back, and the
+    incidence is partitioned once and kept for all rounds.
     """
     spark = carts.sparkSession
     scratch = ScratchTables(spark, "rank")
@@ -139,12 +151,20 @@ def copurchase_product_rank(carts: DataFrame, damping: float = 0.85, tol: float
     ranks = scratch.put(nodes.select("produto_id", F.lit(1.0 / n).alias("score")), "ranks-0")
     # Mass on nodes without links, spread uniformly at the next step.
     dangling = nodes.where(F.col("_w") == 0).count() / n
-    inc_small = inc.select("cart_id", "produto_id")
+    # The incidence is the large input and never changes: partition it once by
+    # product and once by basket and keep both, so each round shuffles only
+    # the per-node and per-basket vectors, never the incidence itself.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_product = inc.select("cart_id", "produto_id").repartition(parts, "produto_id").persist(StorageLevel.MEMORY_AND_DISK)
+    by_basket = inc.select("cart_id", "produto_id").repartition(parts, "cart_id").persist(StorageLevel.MEMORY_AND_DISK)
+    # Materialised before the first round, so plans see their partitioning.
+    by_product.count()
+    by_basket.count()
     for i in range(1, max_iter + 1):
         state = nodes.join(ranks, "produto_id")
         x = state.select("produto_id", F.when(F.col("_w") > 0, F.col("score") / F.col("_w")).otherwise(0.0).alias("_x"))
-        s_c = inc_small.join(x, "produto_id").groupBy("cart_id").agg(F.sum("_x").alias("_s"))
-        sum_s = inc_small.join(s_c, "cart_id").groupBy("produto_id").agg(F.sum("_s").alias("_sum_s"))
+        s_c = by_product.join(x, "produto_id").groupBy("cart_id").agg(F.sum("_x").alias("_s"))
+        sum_s = by_basket.join(s_c, "cart_id").groupBy("produto_id").agg(F.sum("_s").alias("_sum_s"))
         new = state.join(sum_s, "produto_id", "left").select(
             "produto_id", "_w",
             (F.lit(teleport) + F.lit(damping) * (
@@ -169,4 +189,6 @@ def copurchase_product_rank(carts: DataFrame, damping: float = 0.85, tol: float
         dangling = stats["dangling"]
         if stats["d"] <= tol * stats["m"]:
             break
+    by_product.unpersist()
+    by_basket.unpersist()
     return ranks
