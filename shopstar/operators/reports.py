@@ -152,13 +152,20 @@ def discount_impact_by_category(fact: DataFrame, products_dim: DataFrame) -> Dat
 
 
 def orphan_product_revenue(fact: DataFrame, products_dim: DataFrame) -> DataFrame:
-    """Lines, orders, units and revenue on products missing from the catalogue."""
-    orphan = fact.join(products_dim.select("produto_id"), "produto_id", "left_anti")
+    """Lines, orders, units and revenue on products missing from the catalogue.
+
+    Lines are first summed per (product, order), so the anti join sees one
+    row per product and order and a hot product is combined map-side.
+    """
+    per_order = fact.groupBy("produto_id", "pedido_id").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("quantidade").alias("_units"), F.sum("valor_liquido").alias("_net")
+    )
+    orphan = per_order.join(products_dim.select("produto_id"), "produto_id", "left_anti")
     return orphan.groupBy("produto_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("pedido_id").alias("orders"),
-        F.sum("quantidade").alias("unidades"),
-        money_sum(F.col("valor_liquido")).alias("faturamento"),
+        F.sum("_lines").alias("lines"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("_units").alias("unidades"),
+        money_sum(F.col("_net")).alias("faturamento"),
     )
 
 
@@ -261,17 +268,24 @@ def repeat_customer_rate_by_month(fact: DataFrame) -> DataFrame:
 
 
 def known_customer_coverage(fact: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
-    """Lines, orders and revenue split by whether customer and product resolve."""
+    """Lines, orders and revenue split by whether customer and product resolve.
+
+    Lines are first summed per (customer, product, order), so the two
+    lookups join one row per such triple.
+    """
     users_ids = users.select(F.col("id").alias("cliente_id"), F.lit(True).alias("_ck")).distinct()
     product_ids = products.select(F.col("id").alias("produto_id"), F.lit(True).alias("_pk")).distinct()
-    flagged = fact.join(users_ids, "cliente_id", "left").join(product_ids, "produto_id", "left")
+    per_order = fact.groupBy("cliente_id", "produto_id", "pedido_id").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("valor_liquido").alias("_net")
+    )
+    flagged = per_order.join(users_ids, "cliente_id", "left").join(product_ids, "produto_id", "left")
     return flagged.groupBy(
         F.coalesce(F.col("_ck"), F.lit(False)).alias("customer_known"),
         F.coalesce(F.col("_pk"), F.lit(False)).alias("product_known"),
     ).agg(
-        F.count(F.lit(1)).alias("lines"),
+        F.sum("_lines").alias("lines"),
         F.count_distinct("pedido_id").alias("orders"),
-        money_sum(F.col("valor_liquido")).alias("faturamento"),
+        money_sum(F.col("_net")).alias("faturamento"),
     )
 
 
