@@ -10,7 +10,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shopstar.operators import baskets
 from shopstar.operators import reports
 from shopstar.plans import analytics
 from shopstar.plans.inputs import fact, lines

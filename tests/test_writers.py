@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopstar.plans import star
 from shopstar.plans.inputs import fact
-from shopstar.schemas import DIM_CALENDAR, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, MODEL_TABLES
+from shopstar.schemas import DIM_CUSTOMERS, MODEL_TABLES
 from shopstar.sources.csv import read_csv
 from tests.conftest import sf_dir
 
