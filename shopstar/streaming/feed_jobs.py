@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopstar.schemas import CART_FEED
 from shopstar.streaming.cart_state import CartStateStore
@@ -64,11 +65,24 @@ def dedup_feed(stream: DataFrame, sink: str, checkpoint: str, available_now: boo
     return _run(deduped.writeStream.foreachBatch(_batch_writer(sink)), checkpoint, available_now)
 
 
-def read_batches(spark: SparkSession, sink: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(sink).drop("batch")
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(conf).exists(p))
+
+
+def _read_sink(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
+    """All batch folders of a sink; empty (with ``schema``) before the first batch."""
+    full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
+    if not _exists(spark, sink):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(sink)
+
+
+def read_batches(spark: SparkSession, sink: str) -> DataFrame:
+    """The landed feed events of a :func:`dedup_feed` sink."""
+    return _read_sink(spark, sink, CART_FEED).drop("batch")
 
 
 # Windowed counts with a lateness limit ------------------------------------
@@ -97,8 +111,18 @@ def hourly_counts(stream: DataFrame, sink: str, checkpoint: str, available_now:
     return _run(writer, checkpoint, available_now)
 
 
+HOURLY_UPDATE_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("op", T.StringType()),
+    T.StructField("cart_id", T.LongType()),
+    T.StructField("userId", T.LongType()),
+    T.StructField("event_ids", T.ArrayType(T.LongType())),
+])
+
+
 def hourly_counts_result(spark: SparkSession, sink: str) -> DataFrame:
-    updates = spark.read.parquet(sink)
+    updates = _read_sink(spark, sink, HOURLY_UPDATE_SCHEMA)
     latest = updates.groupBy("window_start", "window_end", "op", "cart_id", "userId").agg(
         F.max_by("event_ids", "batch").alias("event_ids")
     )
@@ -141,9 +165,14 @@ def invalid_line_counts(stream: DataFrame, sink: str, checkpoint: str, available
     return _run(upserts.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
+INVALID_COUNT_COLUMNS = ["events", "lines", "invalid_quantity", "null_quantity", "negative_price", "null_discount",
+                         "unknown_product"]
+
+
 def invalid_line_counts_result(spark: SparkSession, sink: str) -> DataFrame:
-    parts = spark.read.parquet(sink)
-    cols = ["events", "lines", "invalid_quantity", "null_quantity", "negative_price", "null_discount", "unknown_product"]
+    cols = INVALID_COUNT_COLUMNS
+    schema = T.StructType([T.StructField("dia", T.DateType())] + [T.StructField(c, T.LongType()) for c in cols])
+    parts = _read_sink(spark, sink, schema)
     return parts.groupBy("dia").agg(*[F.sum(c).cast("bigint").alias(c) for c in cols])
 
 

@@ -100,3 +100,34 @@ def test_write_fact_partitioned_reads_back_as_the_fact(spark, scratch_dir):
     expected = fact(spark, data).withColumn("ano_mes", F.date_format("data_pedido", "yyyy-MM"))
     back = back.select(*expected.columns)
     assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
+
+
+def test_hourly_counts_lateness_boundary(spark, scratch_dir):
+    import datetime as dt
+
+    from shopstar.schemas import CART_FEED
+
+    folder = os.path.join(scratch_dir, "cart_feed.parquet")
+    os.makedirs(folder)
+    t = dt.datetime(2025, 3, 1, 10, 15)
+    week = dt.timedelta(days=7)
+    rows = [
+        (1, 1, "upsert", t, t + dt.timedelta(minutes=1), 7, []),
+        (2, 2, "upsert", t + dt.timedelta(minutes=30), t + dt.timedelta(minutes=30) + week, 8, []),  # exactly 7 days
+        (3, 3, "upsert", t + dt.timedelta(minutes=35), t + dt.timedelta(minutes=35) + week
+         + dt.timedelta(seconds=1), 9, []),  # one second too late
+        (4, 1, "delete", t + dt.timedelta(minutes=5), t + dt.timedelta(minutes=6), None, None),
+        (5, 4, "upsert", dt.datetime(2025, 3, 1, 11, 0), dt.datetime(2025, 3, 1, 11, 0), 7, []),
+    ]
+    first, second = rows[:2] + [rows[3]], [rows[2], rows[4], rows[0]]  # the last row is redelivered
+    pq.write_table(spark.createDataFrame(first, CART_FEED).toArrow(), os.path.join(folder, "a.parquet"))
+    streams.stream_hourly_feed_counts(spark, scratch_dir, max_files_per_trigger=1).collect()
+    pq.write_table(spark.createDataFrame(second, CART_FEED).toArrow(), os.path.join(folder, "b.parquet"))
+    got = {(r["window_start"], r["op"]): (r["window_end"], r["events"], r["carts"], r["shoppers"])
+           for r in streams.stream_hourly_feed_counts(spark, scratch_dir, max_files_per_trigger=1).collect()}
+    ten, eleven, noon = (dt.datetime(2025, 3, 1, h) for h in (10, 11, 12))
+    assert got == {
+        (ten, "upsert"): (eleven, 2, 2, 2),
+        (ten, "delete"): (eleven, 1, 1, 0),
+        (eleven, "upsert"): (noon, 1, 1, 1),
+    }
