@@ -14,7 +14,8 @@ Every rewrite is a pure function of the previous state and the batch, and
 merging takes the maximum (event_time, event_id) per cart, so applying a
 batch twice, or replaying it after a crash at any point, leaves the same
 tables. Rewrites go through a staging folder so a table is never read and
-overwritten by the same job.
+overwritten by the same job, and replace whole bucket folders through
+Spark's dynamic partition overwrite.
 """
 
 from __future__ import annotations
@@ -75,15 +76,16 @@ class CartStateStore:
         return self.spark.read.schema(STATE_SCHEMA).parquet(self.path("state"))
 
     def fact(self) -> DataFrame:
-        schema = T.StructType(FACT_SALES.fields + [T.StructField("bucket", T.IntegerType())])
+        schema = T.StructType(FACT_SALES.fields + [T.StructField("_live", T.BooleanType()),
+                                                   T.StructField("bucket", T.IntegerType())])
         if not self.exists("fact"):
-            return self.spark.createDataFrame([], schema).drop("bucket")
-        return self.spark.read.schema(schema).parquet(self.path("fact")).drop("bucket")
+            return self.spark.createDataFrame([], schema).drop("bucket", "_live")
+        return self.spark.read.schema(schema).parquet(self.path("fact")).where("_live").drop("bucket", "_live")
 
     def daily(self) -> DataFrame:
         """Days of the winning event time of carts with an upsert state: carts and net revenue."""
-        schema = "bucket int, dia date, carts bigint, faturamento decimal(28,2)"
-        daily = (self.spark.read.schema(schema).parquet(self.path("daily")) if self.exists("daily")
+        schema = "bucket int, dia date, carts bigint, faturamento decimal(28,2), _live boolean"
+        daily = (self.spark.read.schema(schema).parquet(self.path("daily")).where("_live") if self.exists("daily")
                  else self.spark.createDataFrame([], schema))
         return daily.groupBy("dia").agg(
             F.sum("carts").alias("carts"), F.sum("faturamento").cast("decimal(18,2)").alias("faturamento")
@@ -154,27 +156,25 @@ class CartStateStore:
         """Replace the touched buckets of ``table`` with ``df`` (all of it when ``mode`` is static).
 
         ``staged`` first writes ``df`` to a staging folder, needed when ``df``
-        reads the table it replaces. The buckets that receive rows are
-        observed during the write; a touched bucket left without rows loses
-        its old folder, since a dynamic overwrite only replaces buckets that
-        receive rows.
+        reads the table it replaces. A dynamic overwrite only replaces the
+        buckets that receive rows, so every touched bucket also receives one
+        marker row (``_live`` false) that readers skip: a bucket whose carts
+        all went away is replaced too, and no folder is ever deleted by hand.
+        Returns the buckets written, observed during the write.
         """
         if staged:
             df = self._stage(df, f"out-{table}")
+        if table != "state":
+            df = df.withColumn("_live", F.lit(True))
+            if mode == "dynamic" and touched:
+                markers = self.spark.createDataFrame([(b,) for b in touched], "bucket int").select(
+                    *[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields if f.name not in
+                      ("bucket", "_live")],
+                    "bucket", F.lit(False).alias("_live"),
+                )
+                df = df.unionByName(markers)
         obs = Observation(f"buckets-{table}-{uuid.uuid4().hex[:8]}")
         observed = df.observe(obs, F.collect_set("bucket").alias("buckets"))
         (observed.write.mode("overwrite").option("partitionOverwriteMode", mode)
          .partitionBy("bucket").parquet(self.path(table)))
-        present = set(obs.get["buckets"] or [])
-        if mode == "dynamic":
-            for b in set(touched) - present:
-                self._delete(f"{self.path(table)}/bucket={b}")
-        return present
-
-    def _delete(self, path: str) -> None:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(conf)
-        if fs.exists(p):
-            fs.delete(p, True)
+        return set(obs.get["buckets"] or [])
