@@ -32,8 +32,10 @@ def band(x: Column, bounds: Sequence[tuple[float, str]], top: str, unknown: str)
 
 
 def age_band(age: Column) -> Column:
+    """Customer age band: 18-24, 25-34, 35-44, 45-54, 55+, or Desconhecida when unknown."""
     return band(age, AGE_BANDS, AGE_TOP, AGE_UNKNOWN)
 
 
 def price_band(price: Column) -> Column:
+    """Catalogue price band, from Ate R$10 up to Acima de R$1000, or Desconhecido when unknown."""
     return band(price, PRICE_BANDS, PRICE_TOP, PRICE_UNKNOWN)

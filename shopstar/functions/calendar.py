@@ -40,6 +40,7 @@ def calendar_columns(d: Column) -> dict[str, Column]:
 
 
 def month_key(d: Column) -> Column:
+    """The ``yyyy-MM`` month of a date."""
     return F.date_format(d, "yyyy-MM")
 
 

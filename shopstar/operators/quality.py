@@ -174,16 +174,19 @@ def cents_sum(lines: F.Column, amount) -> F.Column:
 
 
 def line_gross(x: F.Column) -> F.Column:
+    """Gross amount of a nested cart line, rounded to cents."""
     return r2(x["price"] * x["quantity"].cast("double"))
 
 
 def line_net(x: F.Column) -> F.Column:
+    """Net amount of a nested cart line (gross less discount), each step rounded to cents."""
     gross = line_gross(x)
     discount = r2(gross * x["discountPercentage"] / F.lit(100.0))
     return r2(gross - discount)
 
 
 def cents_to_money(c: F.Column) -> F.Column:
+    """A whole number of cents as ``decimal(18,2)``."""
     return (c.cast("decimal(20,0)") / F.lit(100)).cast("decimal(18,2)")
 
 

@@ -34,4 +34,5 @@ def quarantine_bad_pages(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def landed_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields the landed API records carry, how often, and whether the schema declares them."""
     return ap.landed_schema_report(read_api_pages(spark, data_dir))

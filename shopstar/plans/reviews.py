@@ -10,8 +10,10 @@ from shopstar.sources.tables import read_products
 
 
 def flatten_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per review nested in the product records."""
     return _flatten_reviews(read_products(spark, data_dir))
 
 
 def review_summary_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review count, mean rating, share of low ratings and date range per product."""
     return _summary(flatten_reviews(spark, data_dir))

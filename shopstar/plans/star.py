@@ -50,44 +50,54 @@ def _counts(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
 # Flattening and model tables ---------------------------------------------
 
 def flatten_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw product records with the model's field names, values unchanged."""
     return flatten.flatten_products(read_products(spark, data_dir))
 
 
 def flatten_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw shopper records with address and company fields lifted, values unchanged."""
     return flatten.flatten_customers(read_users(spark, data_dir))
 
 
 def explode_cart_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per cart line, carrying the cart and shopper ids."""
     return flatten.explode_cart_items(read_carts(spark, data_dir))
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product dimension: default brand, parsed price and price band."""
     return products_dim(spark, data_dir)
 
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer dimension: full name, parsed age and age band, address and company."""
     return customers_dim(spark, data_dir)
 
 
 def assign_order_dates(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                        end_date: str = DEFAULT_END_DATE) -> DataFrame:
+    """A reproducible order date for every cart with lines."""
     return model.assign_order_dates(read_carts(spark, data_dir), seed=seed, end_date=end_date)
 
 
 def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day from the first to the last order date."""
     return model.date_spine(model.cart_order_dates(read_carts(spark, data_dir)))
 
 
 def dim_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar dimension over the order period, with Portuguese labels."""
     return model.dim_calendar(date_spine(spark, data_dir))
 
 
 def fact_sales(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                end_date: str = DEFAULT_END_DATE) -> DataFrame:
+    """The sales fact: one row per cart line with order date and amounts."""
     return fact(spark, data_dir, seed, end_date)
 
 
 def wide_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact joined to all three dimensions, one row per cart line."""
     return model.wide_sales(fact(spark, data_dir), products_dim(spark, data_dir), customers_dim(spark, data_dir))
 
 

@@ -25,6 +25,7 @@ def _folders(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
 
 
 def stream_feed_dedup(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every distinct feed event landed once in a sink table by a checkpointed stream."""
     out, ckpt = _folders(spark, data_dir, "stream_feed_dedup")
     stream = fj.feed_stream(spark, table_path(data_dir, "cart_feed"), max_files_per_trigger)
     fj.dedup_feed(stream, f"{out}/events", ckpt)
@@ -32,6 +33,7 @@ def stream_feed_dedup(spark: SparkSession, data_dir: str, max_files_per_trigger:
 
 
 def stream_hourly_feed_counts(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Feed events, carts and shoppers per event-time hour and operation, from a stream."""
     out, ckpt = _folders(spark, data_dir, "stream_hourly_feed_counts")
     stream = fj.feed_stream(spark, table_path(data_dir, "cart_feed"), max_files_per_trigger)
     fj.hourly_counts(stream, f"{out}/updates", ckpt)
@@ -39,6 +41,7 @@ def stream_hourly_feed_counts(spark: SparkSession, data_dir: str, max_files_per_
 
 
 def stream_invalid_line_counts(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Daily counts of invalid lines in cart changes, from a stream."""
     out, ckpt = _folders(spark, data_dir, "stream_invalid_line_counts")
     stream = fj.feed_stream(spark, table_path(data_dir, "cart_feed"), max_files_per_trigger)
     fj.invalid_line_counts(stream, f"{out}/partials", ckpt)

@@ -24,24 +24,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw product records."""
     return read_table(spark, data_dir, "products")
 
 
 def read_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw shopper records."""
     return read_table(spark, data_dir, "users")
 
 
 def read_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw cart snapshot."""
     return read_table(spark, data_dir, "carts")
 
 
 def read_cart_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw cart change feed."""
     return read_table(spark, data_dir, "cart_feed")
 
 
 def read_price_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw catalogue price changes."""
     return read_table(spark, data_dir, "price_updates")
 
 
 def read_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw landed API pages."""
     return read_table(spark, data_dir, "api_pages")

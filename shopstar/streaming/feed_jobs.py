@@ -122,6 +122,7 @@ HOURLY_UPDATE_SCHEMA = T.StructType([
 
 
 def hourly_counts_result(spark: SparkSession, sink: str) -> DataFrame:
+    """Final hourly counts from the update batches of :func:`hourly_counts`."""
     updates = _read_sink(spark, sink, HOURLY_UPDATE_SCHEMA)
     latest = updates.groupBy("window_start", "window_end", "op", "cart_id", "userId").agg(
         F.max_by("event_ids", "batch").alias("event_ids")
@@ -170,6 +171,7 @@ INVALID_COUNT_COLUMNS = ["events", "lines", "invalid_quantity", "null_quantity",
 
 
 def invalid_line_counts_result(spark: SparkSession, sink: str) -> DataFrame:
+    """Final daily counts summed from the partial batches of :func:`invalid_line_counts`."""
     cols = INVALID_COUNT_COLUMNS
     schema = T.StructType([T.StructField("dia", T.DateType())] + [T.StructField(c, T.LongType()) for c in cols])
     parts = _read_sink(spark, sink, schema)
