@@ -119,3 +119,15 @@ def test_sql_over_published_tables(spark):
         by_frames = getattr(reports, name)(spark, data)
         assert by_sql.columns == by_frames.columns
         _same_rows(by_sql, by_frames)
+
+
+def test_read_star_csv_gives_the_star_back(spark, scratch_dir):
+    from shopstar.sources.csv import read_star_csv
+
+    data = sf_dir(DATA)
+    star.write_star_csv(spark, data, out_dir=scratch_dir).collect()
+    back = read_star_csv(spark, scratch_dir)
+    tables = star.star_tables(spark, data)
+    assert set(back) == {"dim_produtos", "dim_clientes", "dim_calendario", "fato_vendas"}
+    for name, df in back.items():
+        _same_rows(df, tables[name])
