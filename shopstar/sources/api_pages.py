@@ -8,8 +8,6 @@ used are quarantined with a reason instead of turning into null records.
 
 from __future__ import annotations
 
-import json
-
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -117,36 +115,45 @@ def raw_collection(pages: DataFrame, collection: str) -> DataFrame:
 _FIELD_KINDS = T.ArrayType(T.StructType([T.StructField("field", T.StringType()), T.StructField("kind", T.StringType())]))
 
 
-def _kind(value) -> str:
-    if value is None:
-        return "null"
-    if isinstance(value, bool):
-        return "boolean"
-    if isinstance(value, str):
-        return "string"
-    if isinstance(value, (int, float)):
-        return "number"
-    return "array" if isinstance(value, list) else "object"
-
-
-@F.pandas_udf(_FIELD_KINDS)
-def _field_kinds(records: pd.Series) -> pd.Series:
-    """Top-level field names of each JSON record text and the JSON kind of each value."""
-    out = []
-    for text in records:
-        if text is None:
-            out.append(None)
-            continue
-        try:
-            obj = json.loads(text)
-        except ValueError:
-            out.append(None)
-            continue
-        if not isinstance(obj, dict):
-            out.append([])
-            continue
-        out.append([{"field": k, "kind": _kind(v)} for k, v in obj.items()])
-    return pd.Series(out)
+def _field_kinds_udf():
+    """A vectorised UDF giving each JSON record text's top-level fields and the
+    JSON kind of each value (null, boolean, string, number, array, object).
+
+    Built inside a function so that it is shipped to the workers by value and
+    needs no import of this package there.
+    """
+
+    def field_kinds(records: pd.Series) -> pd.Series:
+        import json
+
+        def kind(value) -> str:
+            if value is None:
+                return "null"
+            if isinstance(value, bool):
+                return "boolean"
+            if isinstance(value, str):
+                return "string"
+            if isinstance(value, (int, float)):
+                return "number"
+            return "array" if isinstance(value, list) else "object"
+
+        out = []
+        for text in records:
+            if text is None:
+                out.append(None)
+                continue
+            try:
+                obj = json.loads(text)
+            except ValueError:
+                out.append(None)
+                continue
+            if not isinstance(obj, dict):
+                out.append([])
+                continue
+            out.append([{"field": k, "kind": kind(v)} for k, v in obj.items()])
+        return pd.Series(out)
+
+    return F.pandas_udf(field_kinds, _FIELD_KINDS)
 
 
 def landed_schema_report(pages: DataFrame) -> DataFrame:
@@ -165,7 +172,7 @@ def landed_schema_report(pages: DataFrame) -> DataFrame:
     parsed = pages.select("page_id", "collection", "skip", "status", "fetched_at", record_texts.alias("_texts"))
     counted = _latest_usable(parsed, "_texts")
     records = counted.select("collection", F.explode("_texts").alias("record"))
-    fields = records.select("collection", F.explode(_field_kinds(F.col("record"))).alias("f")).select(
+    fields = records.select("collection", F.explode(_field_kinds_udf()(F.col("record"))).alias("f")).select(
         "collection", "f.field", "f.kind"
     )
     declared = None
