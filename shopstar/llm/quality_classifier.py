@@ -135,7 +135,8 @@ def fit(rows: DataFrame) -> Model:
 
 def score(spark: SparkSession, text: Column | str, model: Model) -> Column:
     """The chance of label 1 for each whole text, 0 to 1; null counts as empty."""
-    shared = spark.sparkContext.broadcast(model)
+    # A plain tuple: workers unpickle broadcasts without this package.
+    shared = spark.sparkContext.broadcast(tuple(model))
 
     @F.arrow_udf("double")
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
