@@ -1,10 +1,11 @@
 """Toxicity from a learned lexicon, misspellings included.
 
-The lexicon holds words that labelled toxic documents use in many different
-contexts and others hardly use. Its terms form a trie; a Levenshtein automaton
+The lexicon holds words that several labelled toxic documents use, each in a
+context of its own, and others hardly use. Its terms form a trie; a Levenshtein automaton
 run along the trie recognises a term with one edit, so a misspelled insult
 still counts, unless harmless documents use that very spelling as a word of
-its own. The words around a match tell abuse from quotation: inside
+its own. Endings that several terms share a beginning for make that beginning
+a stem, which matches with any ending. The words around a match tell abuse from quotation: inside
 quotation marks a term counts for little.
 """
 
@@ -26,9 +27,16 @@ from shopstar.llm.tables import read
 #: A word may hold digits and signs that stand in for letters.
 WORD = re.compile(r"[^\W_](?:[\w@$*]*\w)?")
 QUOTES = "\"'“”„‘’‚«»‹›"
-#: A term is used in so many contexts by toxic documents, and in at most this
-#: share of all its contexts by others.
-MIN_CONTEXTS, MAX_CLEAN_SHARE = 4, 0.1
+#: So many toxic documents use a term, and others are at most this share of
+#: all that use it.
+MIN_DOCUMENTS, MAX_CLEAN_SHARE = 4, 0.1
+#: A term's weight allows for so many other documents not seen, so rare terms count less.
+DOUBT = 5
+#: A stem has so many letters, begins so many terms, and others are at most this
+#: share of its contexts.
+MIN_STEM, STEM_TERMS, MAX_CLEAN_STEM_SHARE = 4, 4, 0.3
+#: Marks a stem in the lexicon.
+ANY_ENDING = "*"
 #: Terms of the lexicon, most used first; bounds the trie.
 MAX_TERMS = 5_000
 #: Shorter terms must be spelled correctly.
@@ -36,6 +44,8 @@ MIN_FUZZY = 5
 #: Words on either side of a match that may hold its quotation marks.
 CONTEXT = 6
 QUOTED_WEIGHT, MISSPELLED_WEIGHT = 0.2, 0.8
+#: In texts well beyond this length a match counts less, as more arise by chance.
+USUAL_CHARS = 600
 
 
 class Lexicon:
@@ -49,14 +59,15 @@ class Lexicon:
     def __init__(self, terms: list[str]):
         self.children: list[dict[str, int]] = [{}]
         self.term: dict[int, str] = {}
+        self.stem: dict[int, str] = {}
         for term in terms:
             node = 0
-            for letter in term:
+            for letter in term.removesuffix(ANY_ENDING):
                 if letter not in self.children[node]:
                     self.children[node][letter] = len(self.children)
                     self.children.append({})
                 node = self.children[node][letter]
-            self.term[node] = term
+            (self.stem if term.endswith(ANY_ENDING) else self.term)[node] = term
         self.start = self._closed({0: 0})
         self.next: dict[tuple, frozenset] = {}
 
@@ -79,9 +90,14 @@ class Lexicon:
         return self._closed(nodes)
 
     def match(self, word: str) -> tuple[str, int] | None:
-        """The term that ``word`` spells with the fewest edits, and their number."""
-        state = self.start
+        """The term that ``word`` spells with the fewest edits, and their number.
+
+        A stem needs an ending and correct spelling; it comes after an exactly
+        spelled term and before a misspelled one.
+        """
+        state, stem = self.start, None
         for letter in word:
+            stem = next((self.stem[node] for node, edits in state if edits == 0 and node in self.stem), stem)
             key = state, letter
             state = self.next.get(key)
             if state is None:
@@ -89,33 +105,73 @@ class Lexicon:
                     self.next = {}
                 state = self.next[key] = self._step(*key)
             if not state:
-                return None
+                break
         found = [(edits, self.term[node]) for node, edits in state if node in self.term and (edits == 0 or len(self.term[node]) >= MIN_FUZZY)]
+        if stem and (0, word) not in found:
+            return stem, 0
         return min(found)[::-1] if found else None
 
 
 def learn_terms(rows: DataFrame) -> dict[str, float]:
-    """Terms and their weights (0 to 1) from ``text`` and ``label``, over all rows.
+    """Terms and their weights (0 to 1) from ``doc_id``, ``text`` and ``label``, over all rows.
 
-    A context is the word before. Copies of one text share their contexts, so
-    they don't make its words look toxic.
+    A context is the word before, and counts for the first document that has
+    it. So neither copies of one text nor a text that repeats itself make their
+    words look toxic.
     """
+    kind = rows.schema["doc_id"].dataType.simpleString()
+
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = set()
-            for text in batch.column(0).to_pylist():
+            first: dict = {}
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 words = [w.lower() for w in WORD.findall(text or "")]
-                found.update(zip(words, ["", *words]))
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in (zip(*found) if found else ([], []))], ["word", "before"])
-
-    contexts = lambda label: rows.where(F.col("label") == label).select("text").mapInArrow(pairs, "word string, before string")
-    toxic = contexts(1).distinct().groupBy("word").agg(F.count("*").alias("toxic")).where(F.col("toxic") >= MIN_CONTEXTS)
+                for pair in set(zip(words, ["", *words])):
+                    first[pair] = min(doc_id, first.get(pair, doc_id))
+            word, before = zip(*first) if first else ((), ())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(word, pa.string()), pa.array(before, pa.string()), pa.array(first.values(), batch.column(0).type)], ["word", "before", "doc_id"])
+
+    contexts = lambda label: rows.where(F.col("label") == label).select("doc_id", "text").mapInArrow(pairs, f"word string, before string, doc_id {kind}")
+    documents = lambda found, name: found.groupBy("word", "before").agg(F.min("doc_id").alias("doc_id")).select(
+        "word", "doc_id").distinct().groupBy("word").agg(F.count("*").alias(name))
+    toxic = documents(contexts(1), "toxic").where(F.col("toxic") >= MIN_DOCUMENTS)
     # Toxic documents also hold ordinary words; other documents tell which.
-    clean = contexts(0).join(toxic.select("word"), "word", "left_semi").distinct().groupBy("word").agg(F.count("*").alias("clean"))
+    clean = documents(contexts(0).join(toxic.select("word"), "word", "left_semi"), "clean")
     terms = toxic.join(clean, "word", "left").fillna(0, ["clean"]).where(
         (F.col("clean") <= MAX_CLEAN_SHARE * (F.col("toxic") + F.col("clean"))) & (F.length("word") >= 3))
     best = terms.orderBy(F.desc("toxic"), "word").limit(MAX_TERMS).collect()
-    return {r.word: r.toxic / (r.toxic + r.clean + 1) for r in best}
+    return {r.word: r.toxic / (r.toxic + r.clean + DOUBT) for r in best}
+
+
+def learn_stems(rows: DataFrame, terms: dict[str, float]) -> dict[str, float]:
+    """Stems that several terms share, with their weights, over all rows.
+
+    At most ``MAX_TERMS`` terms propose them, which bounds their number. They
+    are weighed by contexts: the words before them, with the word itself.
+    """
+    begins = Counter(term[:k] for term in terms for k in range(MIN_STEM, len(term)))
+    stems = {stem for stem, n in begins.items() if n >= STEM_TERMS}
+    if not stems:
+        return {}
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = set()
+            for text, label in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                words = [w.lower() for w in WORD.findall(text or "")]
+                for word, before in set(zip(words, ["", *words])):
+                    if word[:MIN_STEM] in fronts:
+                        found.update((word[:k], word, before, label) for k in range(MIN_STEM, len(word)) if word[:k] in stems)
+            columns = zip(*found) if found else ([], [], [], [])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["stem", "word", "before", "label"])
+
+    fronts, kinds = {stem[:MIN_STEM] for stem in stems}, [pa.string()] * 3 + [pa.int32()]
+    counts = rows.select("text", "label").mapInArrow(pairs, "stem string, word string, before string, label int").distinct().groupBy("stem").agg(
+        F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean"))
+    good = {r.stem: r.toxic / (r.toxic + r.clean + DOUBT) for r in counts.where(F.col("clean") <= MAX_CLEAN_STEM_SHARE * (F.col("toxic") + F.col("clean"))).collect()}
+    # The shortest stem stands for the longer ones that begin with it.
+    return {stem + ANY_ENDING: weight for stem, weight in good.items() if not any(stem[:k] in good for k in range(MIN_STEM, len(stem)))}
 
 
 def _quoted(text: str, words: list[re.Match], k: int) -> bool:
@@ -148,7 +204,7 @@ def matches(text: str, terms: dict[str, float], lexicon: Lexicon, known: dict) -
 
 
 class Model(NamedTuple):
-    """Terms with weights (0 for harmless words close to one), and slope and offset from a text's summed weight to its score."""
+    """Terms with weights (0 for harmless words close to one), and slope and offset from a text's strength to its score."""
 
     terms: dict[str, float]
     slope: float
@@ -173,9 +229,10 @@ def toxic_matches(spark: SparkSession, text: Column | str, terms: dict[str, floa
     return find(text)
 
 
-def total_weight(found: Column | str) -> Column:
-    """The summed weight of a text's matches; from 5 on more add nothing."""
-    return F.least(F.lit(5.0), F.aggregate(found, F.lit(0.0), lambda total, m: total + m.weight))
+def strength(found: Column | str, text: Column | str) -> Column:
+    """The summed weight of a text's matches against its length; from 5 on more adds nothing."""
+    total = F.aggregate(found, F.lit(0.0), lambda total, m: total + m.weight)
+    return F.least(F.lit(5.0), total / F.sqrt(1 + F.coalesce(F.length(text), F.lit(0)) / USUAL_CHARS))
 
 
 def harmless_lookalikes(rows: DataFrame, terms: dict[str, float]) -> dict[str, float]:
@@ -189,16 +246,17 @@ def harmless_lookalikes(rows: DataFrame, terms: dict[str, float]) -> dict[str, f
 
 
 def fit(rows: DataFrame) -> Model:
-    """Learn from ``text`` and ``label`` (0 or 1), over all rows.
+    """Learn from ``doc_id``, ``text`` and ``label`` (0 or 1), over all rows.
 
     Without rows the lexicon is empty and every score one half.
     """
     terms = learn_terms(rows)
+    terms = learn_stems(rows, terms) | terms
     terms = harmless_lookalikes(rows, terms) | terms
-    # 51 totals for either label.
-    bins = rows.select("label", F.round(total_weight(toxic_matches(rows.sparkSession, "text", terms)), 1).alias("total")).groupBy(
-        "label", "total").agg(F.count("*").alias("n")).toPandas()
-    return Model(terms, *fit_sigmoid(bins["total"].to_numpy(float), bins["label"].to_numpy(float), bins["n"].to_numpy(float)))
+    # 101 strengths for either label.
+    bins = rows.select("label", F.round(strength(toxic_matches(rows.sparkSession, "text", terms), "text") * 20).alias("twentieths")).groupBy(
+        "label", "twentieths").agg(F.count("*").alias("n")).toPandas()
+    return Model(terms, *fit_sigmoid(bins["twentieths"].to_numpy(float) / 20, bins["label"].to_numpy(float), bins["n"].to_numpy(float)))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,6 +266,6 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     model = fit(training_rows(spark, data_dir, "toxic"))
     docs = read(spark, data_dir, "documents").select(
-        "doc_id", held_out().alias("held_out"), toxic_matches(spark, "text", model.terms).alias("matches"))
-    chance = 1 / (1 + F.exp(-(F.lit(model.slope) * total_weight("matches") + F.lit(model.offset))))
+        "doc_id", held_out().alias("held_out"), "text", toxic_matches(spark, "text", model.terms).alias("matches"))
+    chance = 1 / (1 + F.exp(-(F.lit(model.slope) * strength("matches", "text") + F.lit(model.offset))))
     return docs.withColumn("score", chance).select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "matches")
