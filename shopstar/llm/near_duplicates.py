@@ -30,7 +30,7 @@ from shopstar.llm.components import connected_components
 from shopstar.llm.tables import read
 from shopstar.session import ScratchTables
 
-REGISTERS = 512
+REGISTERS = 256
 #: With 32 bands of 4 registers a pair at similarity 0.8 misses all buckets
 #: once in 20 million pairs. The other registers only sharpen estimates.
 BANDS, ROWS = 32, 4
@@ -39,7 +39,7 @@ BASE, RATE = 1.001, 20.0
 #: How far an estimate may lie below the threshold before a pair is dropped
 #: unconfirmed: over three standard deviations, from all registers and from
 #: those of the bands alone.
-SLACK, BAND_SLACK = 0.06, 0.13
+SLACK, BAND_SLACK = 0.085, 0.13
 #: Pairs that one task confirms.
 TASK_PAIRS = 4_000
 #: Classes compared at once; a bucket beyond this size is split into blocks.
@@ -78,11 +78,13 @@ class Shingler:
 
 def registers(shingles: np.ndarray) -> np.ndarray:
     """SetSketch registers of a non-empty set; those of a union are the element-wise maximum."""
-    factors = np.random.default_rng(20).integers(0, 2**63, REGISTERS, np.uint64) * np.uint64(2) + np.uint64(1)
-    least = np.full(REGISTERS, np.iinfo(np.uint64).max, np.uint64)
-    for start in range(0, len(shingles), 4096):
-        np.minimum(least, (shingles[start:start + 4096, None] * factors).min(axis=0), out=least)
-    exponential = -np.log1p(-(least.astype(np.float64) + 1) / 2**64.000001) / RATE
+    # 32 bits tell minima apart well beyond the scale's steps, and are several times faster than 64.
+    factors = np.random.default_rng(20).integers(0, 2**31, REGISTERS, np.uint32) * np.uint32(2) + np.uint32(1)
+    least = np.full(REGISTERS, np.iinfo(np.uint32).max, np.uint32)
+    mixed = (shingles >> np.uint64(32)).astype(np.uint32)
+    for start in range(0, len(mixed), 256):
+        np.minimum(least, (mixed[start:start + 256, None] * factors).min(axis=0), out=least)
+    exponential = -np.log1p(-(least.astype(np.float64) + 0.5) / 2**32) / RATE
     return np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, 65535).astype(np.uint16)
 
 
