@@ -21,6 +21,9 @@ DEFAULT_CONF = {
     "spark.driver.memory": "8g",
 }
 
+# Spark's setting to delete a query's shuffle files when it ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(app_name: str = "shopstar", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """Create or reuse a session with :data:`DEFAULT_CONF` plus ``conf``."""
@@ -81,8 +84,14 @@ class ScratchTables:
         self._made: list[str] = []
 
     def put(self, df, name: str):
+        """Write ``df`` and read it back; its shuffle files are freed at once, not when the driver next collects garbage."""
         path = f"{self.root}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        before = self.spark.conf.get(FREE_SHUFFLES, "false")
+        self.spark.conf.set(FREE_SHUFFLES, "true")
+        try:
+            df.write.mode("overwrite").parquet(path)
+        finally:
+            self.spark.conf.set(FREE_SHUFFLES, before)
         self._made.append(path)
         return self.spark.read.parquet(path)
 
