@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from shopstar.plans.star import dataset_folder
 from shopstar.schemas import CART_FEED
-from shopstar.session import checkpoint_root
 from shopstar.sources.tables import read_cart_feed, read_carts, table_path
 from shopstar.streaming import feed_jobs as fj
 from shopstar.streaming.cart_state import DATE_FROM_EVENT, DATE_SEEDED, CartStateStore
@@ -20,8 +19,8 @@ from shopstar.streaming.cart_state import DATE_FROM_EVENT, DATE_SEEDED, CartStat
 
 def _folders(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
     out = dataset_folder(spark, data_dir, job)
-    ckpt = f"{checkpoint_root(spark)}/{out.rsplit('/', 2)[-2]}/{out.rsplit('/', 1)[-1]}"
-    return out, ckpt
+    # Beside the sink: Spark's checkpoint folder differs for every application.
+    return out, f"{out}/progress"
 
 
 def stream_feed_dedup(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -75,22 +74,24 @@ def refresh_star_incremental(spark: SparkSession, data_dir: str, out_dir: str |
     """Apply the feed events landed since the last run to the star's fact table.
 
     The first run builds the cart state from the snapshot. Each run applies
-    the events with ``landed_at`` after the saved landing mark (up to
+    the events with ``landed_at`` from the saved landing mark on (up to
     ``up_to`` when given, else everything landed), rewrites only the buckets
     of the carts they touch, then saves the new mark. A run interrupted
     before saving its mark is simply applied again.
     """
     out_dir = out_dir or dataset_folder(spark, data_dir, "refresh_star")
     store = CartStateStore(spark, f"{out_dir}/store", buckets=buckets, date_mode=DATE_SEEDED)
-    if not store.exists():
+    # Written last, so a stop while the state is first built starts that again.
+    if not _exists(spark, f"{out_dir}/initialised"):
         store.initialise(read_carts(spark, data_dir))
+        spark.range(1).write.mode("overwrite").parquet(f"{out_dir}/initialised")
     mark_path = f"{out_dir}/landing_mark"
     mark = None
     if _exists(spark, mark_path):
         mark = spark.read.parquet(mark_path).first()["landed_at"]
     feed = read_cart_feed(spark, data_dir)
     if mark is not None:
-        feed = feed.where(F.col("landed_at") > F.lit(mark))
+        feed = feed.where(F.col("landed_at") >= F.lit(mark))
     if up_to is not None:
         feed = feed.where(F.col("landed_at") <= F.lit(up_to))
     high = feed.agg(F.max("landed_at").alias("landed_at")).first()["landed_at"]

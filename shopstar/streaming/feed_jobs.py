@@ -88,21 +88,20 @@ def read_batches(spark: SparkSession, sink: str) -> DataFrame:
 # Windowed counts with a lateness limit ------------------------------------
 
 def hourly_counts(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
-                  late_limit: str = LATE_LIMIT, watermark_delay: str = "8 days"):
+                  late_limit: str = LATE_LIMIT):
     """Events per event-time hour and operation, dropping events that landed
     more than ``late_limit`` after they happened.
 
     The streaming aggregate keeps, per (hour, op, cart, shopper), the set of
     event ids seen, so redeliveries count once and distinct carts and
-    shoppers can be counted exactly afterwards. The watermark delay (the
-    limit plus a day of slack for clock skew) only lets the state of closed
-    hours be dropped.
+    shoppers can be counted exactly afterwards. There is no watermark: it
+    would drop events that landed in time but are read after newer ones.
     """
     counted = stream.where(F.col("landed_at") <= F.col("event_time") + F.expr(f"INTERVAL {late_limit}"))
-    # Watermarks need a time-zone-aware timestamp; sessions run in UTC, so
+    # Windows give a time-zone-aware timestamp; sessions run in UTC, so
     # the cast keeps the wall-clock hours.
     timed = counted.withColumn("_et", F.col("event_time").cast("timestamp"))
-    agg = timed.withWatermark("_et", watermark_delay).groupBy(
+    agg = timed.groupBy(
         F.window("_et", "1 hour").alias("w"), "op", "cart_id", "userId"
     ).agg(F.collect_set("event_id").alias("event_ids"))
     out = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "op", "cart_id",
