@@ -3,7 +3,7 @@
 Checks only report or split: no record is dropped from the model.
 
 Whole-record comparisons (identical repeats, conflicting records) use a
-fingerprint of the record, so that only ids and 12-byte fingerprints cross
+fingerprint of the record, so that only ids and 16-byte fingerprints cross
 the network instead of whole records.
 """
 
@@ -17,15 +17,12 @@ from shopstar.functions.money import r2, as_money
 from shopstar.functions.text import is_blank, unparseable
 
 def record_fingerprint(df: DataFrame) -> F.Column:
-    """A 96-bit fingerprint of the whole record: xxHash64 and Murmur3 over every column.
+    """A 128-bit fingerprint of the whole record: MD5 of its JSON text, nulls written out.
 
-    Both hashes read nested arrays and structs directly (no text
-    serialisation). Records are only ever compared with records of the same
-    id, where two different ones sharing both hashes has odds of about
-    2^-96.
+    Spark's own hashes skip nulls, so they can't tell which of two fields is
+    null, or a null from an empty list.
     """
-    cols = [F.col(c) for c in df.columns]
-    return F.struct(F.xxhash64(*cols).alias("h64"), F.hash(*cols).alias("h32"))
+    return F.unhex(F.md5(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})))
 
 
 def count_invalid_quantity(lines: DataFrame) -> DataFrame:

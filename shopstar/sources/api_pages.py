@@ -8,7 +8,6 @@ used are quarantined with a reason instead of turning into null records.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,10 +37,20 @@ def _quote_numbers(body: F.Column, fields: list[str]) -> F.Column:
     return body
 
 
+def _valid_json(body: F.Column) -> F.Column:
+    """True when the body is one JSON value and nothing else.
+
+    As the only element of an array, a body with trailing text, an extra
+    bracket, single quotes, ``NaN`` or ``007`` does not parse.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.coalesce(F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", strict)) == 1, F.lit(False))
+
+
 def parse_records(body: F.Column, collection: str) -> F.Column:
     """The typed array of records under ``collection``, null if unusable."""
     envelope = T.StructType([T.StructField(collection, T.ArrayType(RECORD_SCHEMAS[collection]))])
-    return F.from_json(_quote_numbers(body, TEXT_NUMBER_FIELDS[collection]), envelope)[collection]
+    return F.when(_valid_json(body), F.from_json(_quote_numbers(body, TEXT_NUMBER_FIELDS[collection]), envelope)[collection])
 
 
 def _usable(collection_col: F.Column, body: F.Column) -> F.Column:
@@ -112,69 +121,24 @@ def raw_collection(pages: DataFrame, collection: str) -> DataFrame:
     return read_records(pages, collection).select(*RECORD_SCHEMAS[collection].fieldNames())
 
 
-_FIELD_KINDS = T.ArrayType(T.StructType([T.StructField("field", T.StringType()), T.StructField("kind", T.StringType())]))
-
-
-def _field_kinds_udf():
-    """A vectorised UDF giving each JSON record text's top-level fields and the
-    JSON kind of each value (null, boolean, string, number, array, object).
-
-    Built inside a function so that it is shipped to the workers by value and
-    needs no import of this package there.
-    """
-
-    def field_kinds(records: pd.Series) -> pd.Series:
-        import json
-
-        def kind(value) -> str:
-            if value is None:
-                return "null"
-            if isinstance(value, bool):
-                return "boolean"
-            if isinstance(value, str):
-                return "string"
-            if isinstance(value, (int, float)):
-                return "number"
-            return "array" if isinstance(value, list) else "object"
-
-        out = []
-        for text in records:
-            if text is None:
-                out.append(None)
-                continue
-            try:
-                obj = json.loads(text)
-            except ValueError:
-                out.append(None)
-                continue
-            if not isinstance(obj, dict):
-                out.append([])
-                continue
-            out.append([{"field": k, "kind": kind(v)} for k, v in obj.items()])
-        return pd.Series(out)
-
-    return F.pandas_udf(field_kinds, _FIELD_KINDS)
-
-
 def landed_schema_report(pages: DataFrame) -> DataFrame:
     """Which top-level fields the landed records carry, how often, and whether declared.
 
     Bodies are parsed once into the JSON text of each record (a body that is
     not valid JSON, or has no array under its collection key, parses to
-    null and is not counted), then each record's fields are typed by a
-    small Arrow-batched helper.
+    null and is not counted), then each record is read as a map of variants,
+    which know their JSON type.
     """
     record_texts = None
     for c in COLLECTIONS:
         texts = F.from_json(F.col("body"), T.StructType([T.StructField(c, T.ArrayType(T.StringType()))]))[c]
         record_texts = F.when(F.col("collection") == c, texts) if record_texts is None else record_texts.when(
             F.col("collection") == c, texts)
-    parsed = pages.select("page_id", "collection", "skip", "status", "fetched_at", record_texts.alias("_texts"))
+    parsed = pages.select("page_id", "collection", "skip", "status", "fetched_at", F.when(_valid_json(F.col("body")), record_texts).alias("_texts"))
     counted = _latest_usable(parsed, "_texts")
     records = counted.select("collection", F.explode("_texts").alias("record"))
-    fields = records.select("collection", F.explode(_field_kinds_udf()(F.col("record"))).alias("f")).select(
-        "collection", "f.field", "f.kind"
-    )
+    fields = records.select("collection", F.explode(F.from_json("record", "map<string, variant>")).alias("field", "value")).select(
+        "collection", "field", F.coalesce(F.schema_of_variant("value"), F.lit("VOID")).alias("kind"))
     declared = None
     for c in COLLECTIONS:
         names = F.array(*[F.lit(n) for n in RECORD_SCHEMAS[c].fieldNames()])
@@ -182,6 +146,6 @@ def landed_schema_report(pages: DataFrame) -> DataFrame:
         declared = F.when(F.col("collection") == c, test) if declared is None else declared.when(F.col("collection") == c, test)
     return fields.groupBy("collection", "field").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("kind") == "null").alias("nulls"),
-        F.count_if(F.col("kind") == "string").alias("text_values"),
+        F.count_if(F.col("kind") == "VOID").alias("nulls"),
+        F.count_if(F.col("kind") == "STRING").alias("text_values"),
     ).withColumn("declared", F.coalesce(declared, F.lit(False)))
