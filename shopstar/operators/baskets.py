@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 
 import uuid
+from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
@@ -80,7 +81,7 @@ def association_rules(itemsets: DataFrame, min_confidence: float = 0.01) -> Data
     ).where(F.col("confidence") >= min_confidence)
 
 
-def copurchase_components(carts: DataFrame, max_rounds: int = 100) -> DataFrame:
+def copurchase_components(carts: DataFrame) -> DataFrame:
     """Connected components of the co-purchase graph, labelled by their smallest product id.
 
     Min-label propagation over the basket-product incidence: each round a
@@ -100,7 +101,7 @@ def copurchase_components(carts: DataFrame, max_rounds: int = 100) -> DataFrame:
     by_basket = inc.repartition(parts, "cart_id").persist(StorageLevel.MEMORY_AND_DISK)
     by_product.count()
     by_basket.count()
-    for i in range(1, max_rounds + 1):
+    for i in count(1):
         basket_min = by_product.join(labels, "produto_id").groupBy("cart_id").agg(F.min("label").alias("_m"))
         proposed = by_basket.join(basket_min, "cart_id").groupBy("produto_id").agg(F.min("_m").alias("_m"))
         new_labels = scratch.put(labels.join(proposed, "produto_id", "left").select(
@@ -131,7 +132,8 @@ def copurchase_product_rank(carts: DataFrame, damping: float = 0.85, tol: float
         (S_c - x_v),   x_u = r(u) / W(u),   S_c = sum of x_u over c,
 
     and W(u) = sum over baskets c holding u of (|c| - 1). Power iteration
-    until the largest change is below ``tol`` times the smallest score; each
+    until the largest change is below ``tol`` times the smallest score, or an
+    error after ``max_iter`` rounds; each
     round's scores are written as a scratch table and read back, and the
     incidence is partitioned once and kept for all rounds.
     """
@@ -189,6 +191,8 @@ def copurchase_product_rank(carts: DataFrame, damping: float = 0.85, tol: float
         dangling = stats["dangling"]
         if stats["d"] <= tol * stats["m"]:
             break
+    else:
+        raise RuntimeError(f"product ranks still change after {max_iter} rounds")
     by_product.unpersist()
     by_basket.unpersist()
     return ranks

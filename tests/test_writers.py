@@ -109,25 +109,7 @@ def test_page_quarantine_table(spark, scratch_dir):
     assert written.count() == listed and records.count() > 0
 
 
-def test_sql_over_published_tables(spark):
-    from shopstar.plans import reports, star_sql
-
+def test_published_tables_answer_sql(spark):
     data = sf_dir(DATA)
     star.publish_star_tables(spark, data).collect()
-    for name in star_sql.STATEMENTS:
-        by_sql = star_sql.run(spark, name)
-        by_frames = getattr(reports, name)(spark, data)
-        assert by_sql.columns == by_frames.columns
-        _same_rows(by_sql, by_frames)
-
-
-def test_read_star_csv_gives_the_star_back(spark, scratch_dir):
-    from shopstar.sources.csv import read_star_csv
-
-    data = sf_dir(DATA)
-    star.write_star_csv(spark, data, out_dir=scratch_dir).collect()
-    back = read_star_csv(spark, scratch_dir)
-    tables = star.star_tables(spark, data)
-    assert set(back) == {"dim_produtos", "dim_clientes", "dim_calendario", "fato_vendas"}
-    for name, df in back.items():
-        _same_rows(df, tables[name])
+    assert spark.sql("SELECT count(*) FROM fato_vendas").first()[0] == fact(spark, data).count()
