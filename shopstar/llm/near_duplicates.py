@@ -256,6 +256,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     for name, likeliest in (("likeliest", True), ("all", False)):
         pairs = scratch.put(_across_components(classes, labels, least, likeliest), f"across-{name}")
         more = scratch.put(_confirmed(pairs, docs, width, percent), f"links-{name}")
+        if more.isEmpty():
+            continue
         links = links.unionByName(more)
         labels = scratch.put(connected_components(links, scratch, name), f"components-{name}")
 
