@@ -185,14 +185,16 @@ def _quoted(text: str, words: list[re.Match], k: int) -> bool:
 
 def matches(text: str, terms: dict[str, float], lexicon: Lexicon, known: dict) -> list[dict]:
     """Every lexicon match: offsets, the term meant, edits, whether quoted, and its weight."""
-    found, words = [], None
-    for word in WORD.finditer(text):
-        key = word[0]
+    found, words, spellings = [], None, set(WORD.findall(text))
+    if len(known) > 2_000_000:
+        known.clear()
+    for key in spellings:
         if key not in known:
-            if len(known) > 2_000_000:
-                known.clear()
             known[key] = lexicon.match(key.lower())
-        if known[key] and terms[known[key][0]] > 0:
+    hits = {key for key in spellings if known[key] and terms[known[key][0]] > 0}
+    for word in WORD.finditer(text) if hits else ():
+        key = word[0]
+        if key in hits:
             if words is None:
                 words = list(WORD.finditer(text))
                 place = {w.start(): i for i, w in enumerate(words)}
