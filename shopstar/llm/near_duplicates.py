@@ -48,6 +48,8 @@ BLOCK = 256
 BROADCAST_IDS = 1_000_000
 
 _WORDS_KEPT = 2_000_000
+#: Texts and sets that a task keeps while it confirms pairs, in bytes.
+_SETS_KEPT = 64 << 20
 
 
 class Shingler:
@@ -141,13 +143,24 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> D
     @F.arrow_udf("boolean")
     def linked(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         shingles = Shingler(width)
-        last, first = None, np.empty(0)
+        sets: dict[bytes, np.ndarray] = {}
+        size = 0
+
+        def shingled(text: bytes) -> np.ndarray:
+            nonlocal size
+            if text not in sets:
+                if size > _SETS_KEPT:
+                    sets.clear()
+                    size = 0
+                found = sets[text] = shingles(text)
+                size += len(text) + found.nbytes
+                return found
+            return sets[text]
+
         for a, b in batches:
             out = []
             for left, right in zip(a.cast(pa.binary()).to_pylist(), b.cast(pa.binary()).to_pylist(), strict=True):
-                if left != last:
-                    last, first = left, shingles(left)
-                second = shingles(right)
+                first, second = shingled(left), shingled(right)
                 common = len(np.intersect1d(first, second, assume_unique=True))
                 out.append(100 * common >= percent * (len(first) + len(second) - common))
             yield pa.array(out, pa.bool_())
@@ -168,20 +181,25 @@ def _bucket_members(classes: DataFrame) -> DataFrame:
         *(c for c in classes.columns if c not in ("n", "regs")), "band", F.expr(f"substring(regs, band * {2 * ROWS} + 1, {2 * ROWS})").alias("bucket"))
 
 
-def _across_components(classes: DataFrame, labels: DataFrame, least: float, likeliest: bool) -> DataFrame:
+def _across_components(classes: DataFrame, labels: DataFrame, least: float, likeliest: bool, scratch: ScratchTables, name: str) -> DataFrame:
     """Pairs of a bucket in different components whose estimate is ``least`` or more.
 
     In each bucket the classes outside its largest component are compared with
     all others, block by block. A pair counts in the first band it shares.
-    With ``likeliest`` each class gives only its best pair of a block.
+    With ``likeliest`` each class gives only its best pair of a block. Only the
+    registers of the bands travel to the blocks, once per band; all registers
+    then judge the pairs that these leave.
     """
     members = _bucket_members(classes.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")))
     groups = members.groupBy("band", "bucket", "component").agg(F.count("*").alias("size"))
     mixed = groups.groupBy("band", "bucket").agg(
         F.count("*").alias("groups"), F.sum("size").alias("size"),
         F.max(F.struct("size", "component")).alias("main")).where("groups > 1")
-    placed = members.join(mixed.select("band", "bucket", "size", F.col("main.component").alias("main")), ["band", "bucket"])
-    placed = placed.join(classes, "id").withColumn("block", F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BLOCK)))
+    # Written, so that its real size decides whether all members need a shuffle to meet it.
+    mixed = scratch.put(mixed.select("band", "bucket", "size", F.col("main.component").alias("main")), f"mixed-{name}")
+    placed = members.join(mixed, ["band", "bucket"])
+    banded = classes.withColumn("regs", F.expr(f"substring(regs, 1, {2 * BANDS * ROWS})"))
+    placed = placed.join(banded, "id").withColumn("block", F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BLOCK)))
     row = F.struct("id", "component", "n", "regs", (F.col("component") == F.col("main")).alias("inside"))
     blocks = placed.groupBy("band", "bucket", "block").agg(F.collect_list(row).alias("all"))
     outside = placed.where("component != main").groupBy("band", "bucket", "block").agg(F.collect_list(row).alias("outside"))
@@ -189,14 +207,13 @@ def _across_components(classes: DataFrame, labels: DataFrame, least: float, like
     def pairs_of(band: int, outside: pa.Array, members: pa.Array) -> np.ndarray:
         def unpack(rows: pa.Array) -> tuple:
             of = lambda name: rows.field(name).to_numpy(zero_copy_only=False)
-            regs = np.frombuffer(b"".join(rows.field("regs").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+            regs = np.frombuffer(b"".join(rows.field("regs").to_pylist()), np.uint16).reshape(-1, BANDS * ROWS)
             return of("id"), of("component"), of("n"), of("inside"), regs
 
         (a, a_component, a_n, _, a_regs), (b, b_component, b_n, b_inside, b_regs) = unpack(outside), unpack(members)
         wanted = (a_component[:, None] != b_component) & (likeliest | b_inside | (a[:, None] < b))
         wanted &= np.minimum(a_n[:, None], b_n) >= least * np.maximum(a_n[:, None], b_n)
-        banded = np.ascontiguousarray(b_regs[:, :BANDS * ROWS])
-        same = np.stack([(regs[:BANDS * ROWS] == banded).sum(axis=1) for regs in a_regs]) * wanted
+        same = np.stack([(regs == b_regs).sum(axis=1) for regs in a_regs]) * wanted
         same[same < (least + SLACK - BAND_SLACK) * BANDS * ROWS] = 0
         if likeliest:
             best = same.argmax(axis=1)
@@ -209,8 +226,7 @@ def _across_components(classes: DataFrame, labels: DataFrame, least: float, like
                 cut = slice(k * ROWS, (k + 1) * ROWS)
                 first[(a_regs[i, cut] == b_regs[j, cut]).all(axis=1)] = k
             i, j = i[first == band], j[first == band]
-        near = estimate((a_regs[i] > b_regs[j]).sum(axis=1), (a_regs[i] < b_regs[j]).sum(axis=1), a_n[i], b_n[j]) >= least
-        return np.stack([a[i][near], b[j][near]])
+        return np.stack([a[i], b[j]])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -222,7 +238,7 @@ def _across_components(classes: DataFrame, labels: DataFrame, least: float, like
 
     pairs = outside.drop("block").join(blocks.drop("block"), ["band", "bucket"]).select("band", "outside", "all").mapInArrow(
         compare, "a long, b long")
-    return pairs.distinct() if likeliest else pairs
+    return _estimated(pairs.distinct() if likeliest else pairs, classes).where(f"estimate >= {least}").select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -245,7 +261,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         .select(F.col("doc_id").alias("id"), "n", "regs"), "classes")
 
     members = _bucket_members(classes)
-    leaders = members.groupBy("band", "bucket").agg(F.min("id").alias("a"), F.count("*").alias("size")).where("size > 1")
+    leaders = scratch.put(
+        members.groupBy("band", "bucket").agg(F.min("id").alias("a"), F.count("*").alias("size")).where("size > 1").drop("size"), "leaders")
     to_leader = members.select("band", "bucket", F.col("id").alias("b")).join(leaders, ["band", "bucket"]).where("a != b").select("a", "b").distinct()
     least = percent / 100 - SLACK
     best = _estimated(to_leader, classes).where(f"estimate >= {least}").groupBy("b").agg(F.max(F.struct("estimate", -F.col("a"))).alias("best"))
@@ -254,7 +271,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     labels = scratch.put(connected_components(links, scratch, "first"), "labels")
 
     for name, likeliest in (("likeliest", True), ("all", False)):
-        pairs = scratch.put(_across_components(classes, labels, least, likeliest), f"across-{name}")
+        pairs = scratch.put(_across_components(classes, labels, least, likeliest, scratch, name), f"across-{name}")
         more = scratch.put(_confirmed(pairs, docs, width, percent), f"links-{name}")
         if more.isEmpty():
             continue
