@@ -58,6 +58,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     """
     parameters = tools.where("tool is not null and parameter is not null").groupBy("tool").agg(
         F.array_sort(F.collect_set(F.struct("parameter", "type", F.coalesce("required", F.lit(False)).alias("required")))).alias("parameters"))
+    messages = messages.where("conv_id is not null")
     linked = tool_calls(messages).join(tool_results(messages), ["conv_id", "id"], "full")
     linked = linked.withColumn("name", F.col("call.name")).join(parameters, F.col("name") == F.col("tool"), "left")
 
