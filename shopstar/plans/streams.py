@@ -47,48 +47,46 @@ def stream_invalid_line_counts(spark: SparkSession, data_dir: str, max_files_per
     return fj.invalid_line_counts_result(spark, f"{out}/partials")
 
 
-def _feed_state_store(spark: SparkSession, data_dir: str, job: str, buckets: int,
+def _feed_state_store(spark: SparkSession, data_dir: str, job: str,
                       max_files_per_trigger: int | None) -> CartStateStore:
     out, ckpt = _folders(spark, data_dir, job)
-    store = CartStateStore(spark, f"{out}/store", buckets=buckets, date_mode=DATE_FROM_EVENT)
+    store = CartStateStore(spark, f"{out}/store", date_mode=DATE_FROM_EVENT)
     stream = fj.feed_stream(spark, table_path(data_dir, "cart_feed"), max_files_per_trigger)
     fj.cart_state_stream(stream, store, ckpt)
+    store.compact()
     return store
 
 
-def stream_feed_to_fact(spark: SparkSession, data_dir: str, buckets: int = 64,
+def stream_feed_to_fact(spark: SparkSession, data_dir: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Fact lines of the current state of every cart the feed touches, kept by a stream."""
-    return _feed_state_store(spark, data_dir, "stream_feed_to_fact", buckets, max_files_per_trigger).fact()
+    return _feed_state_store(spark, data_dir, "stream_feed_to_fact", max_files_per_trigger).fact()
 
 
-def stream_current_revenue_by_day(spark: SparkSession, data_dir: str, buckets: int = 64,
+def stream_current_revenue_by_day(spark: SparkSession, data_dir: str,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Carts and net revenue per day of the winning event, kept by a stream."""
-    store = _feed_state_store(spark, data_dir, "stream_current_revenue_by_day", buckets, max_files_per_trigger)
+    store = _feed_state_store(spark, data_dir, "stream_current_revenue_by_day", max_files_per_trigger)
     return store.daily()
 
 
-def refresh_star_incremental(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                             buckets: int = 64, up_to=None) -> DataFrame:
+def refresh_star_incremental(spark: SparkSession, data_dir: str, out_dir: str | None = None, up_to=None) -> DataFrame:
     """Apply the feed events landed since the last run to the star's fact table.
 
     The first run builds the cart state from the snapshot. Each run applies
     the events with ``landed_at`` from the saved landing mark on (up to
-    ``up_to`` when given, else everything landed), rewrites only the buckets
-    of the carts they touch, then saves the new mark. A run interrupted
-    before saving its mark is simply applied again.
+    ``up_to`` when given, else everything landed), writing only the carts they
+    change, then saves the new mark. A run interrupted before saving its mark
+    is simply applied again.
     """
     out_dir = out_dir or dataset_folder(spark, data_dir, "refresh_star")
-    store = CartStateStore(spark, f"{out_dir}/store", buckets=buckets, date_mode=DATE_SEEDED)
-    # Written last, so a stop while the state is first built starts that again.
-    if not _exists(spark, f"{out_dir}/initialised"):
+    store = CartStateStore(spark, f"{out_dir}/store", date_mode=DATE_SEEDED)
+    if not store.generation():
         store.initialise(read_carts(spark, data_dir))
-        spark.range(1).write.mode("overwrite").parquet(f"{out_dir}/initialised")
-    mark_path = f"{out_dir}/landing_mark"
-    mark = None
-    if _exists(spark, mark_path):
-        mark = spark.read.parquet(mark_path).first()["landed_at"]
+    # Marks are added, never replaced, so a stop can't lose the last one.
+    marks, mark = f"{out_dir}/landing_marks", None
+    if _exists(spark, marks):
+        mark = spark.read.schema("landed_at timestamp_ntz").parquet(marks).agg(F.max("landed_at")).first()[0]
     feed = read_cart_feed(spark, data_dir)
     if mark is not None:
         feed = feed.where(F.col("landed_at") >= F.lit(mark))
@@ -97,7 +95,8 @@ def refresh_star_incremental(spark: SparkSession, data_dir: str, out_dir: str |
     high = feed.agg(F.max("landed_at").alias("landed_at")).first()["landed_at"]
     if high is not None:
         store.apply(feed.where(F.col("landed_at") <= F.lit(high)))
-        spark.createDataFrame([(high,)], "landed_at timestamp_ntz").write.mode("overwrite").parquet(mark_path)
+        spark.createDataFrame([(high,)], "landed_at timestamp_ntz").write.mode("append").parquet(marks)
+    store.compact()
     return store.fact()
 
 

@@ -1,28 +1,20 @@
-"""A bucketed, rerun-safe store of the current state of every cart.
-
-The store keeps one folder per table, each partitioned by ``bucket`` (a hash
-of the cart id):
-
-* ``state``: the current record of each cart: its winning feed event
-  (event_time, event_id, op, userId, products) or, for carts the feed never
-  touched, its snapshot records;
-* ``fact``: fact lines of every cart whose state is not a delete;
-* ``daily``: per bucket and day, carts and net revenue of those carts.
-
-Applying a batch of events rewrites only the buckets its carts hash to.
-Every rewrite is a pure function of the previous state and the batch, and
-merging takes the maximum (event_time, event_id) per cart, so applying a
-batch twice, or replaying it after a crash at any point, leaves the same
-tables. Rewrites go through a staging folder so a table is never read and
-overwritten by the same job, and replace whole bucket folders through
-Spark's dynamic partition overwrite.
+"""A rerun-safe store of the current state of every cart.
+
+Batches of feed events are only ever appended: each adds the winning event of
+the carts it changes. Readers take the latest event per cart, so a batch that
+is applied twice, or was cut off while being written and is applied again,
+leaves the same state.
+
+The store is a row of generations, folders ``1``, ``2`` and so on, each with a
+``base`` (a full state) and the ``changes`` since. A new generation counts only
+once its base is complete and its name stands in the ``ready`` folder. Older
+generations stay, since queries may still read them; delete them when no query
+does. One job at a time may write to a store.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,7 +23,7 @@ from shopstar.functions.money import line_amounts
 from shopstar.operators.feed import winning_events
 from shopstar.operators.flatten import explode_lines
 from shopstar.operators.quality import cart_net_value
-from shopstar.schemas import CART_LINE, FACT_SALES
+from shopstar.schemas import CART_LINE
 
 STATE_SCHEMA = T.StructType([
     T.StructField("cart_id", T.LongType()),
@@ -40,7 +32,6 @@ STATE_SCHEMA = T.StructType([
     T.StructField("op", T.StringType()),
     T.StructField("userId", T.LongType()),
     T.StructField("products", T.ArrayType(CART_LINE)),
-    T.StructField("bucket", T.IntegerType()),
 ])
 
 DATE_FROM_EVENT = "event"  # fact date = date of the winning event time
@@ -48,133 +39,91 @@ DATE_SEEDED = "seeded"  # fact date = seeded order date of the cart id
 
 
 class CartStateStore:
-    """Current cart states and their fact lines, bucketed by cart id."""
+    """Current cart states, with their fact lines and revenue by day."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64, date_mode: str = DATE_FROM_EVENT,
+    def __init__(self, spark: SparkSession, root: str, date_mode: str = DATE_FROM_EVENT,
                  seed: int = DEFAULT_SEED, end_date: str = DEFAULT_END_DATE):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
         self.date_mode = date_mode
         self.seed = seed
         self.end_date = end_date
 
-    # Paths and readers ----------------------------------------------------
-
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+    # Reading --------------------------------------------------------------
 
-    def exists(self, table: str = "state") -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        return bool(p.getFileSystem(conf).exists(p))
+    def generation(self) -> int:
+        """The newest complete generation; 0 as long as there is no base."""
+        fs, ready = self._at("ready")
+        return max((int(entry.getPath().getName()) for entry in fs.listStatus(ready)), default=0) if fs.exists(ready) else 0
 
     def state(self) -> DataFrame:
-        if not self.exists():
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.schema(STATE_SCHEMA).parquet(self.path("state"))
+        """The winning event of each cart, or its snapshot records where the feed never touched it."""
+        now = self.generation()
+        base, changes = self._read(f"{now}/base"), self._read(f"{now}/changes")
+        untouched = base.where("event_id is null").join(changes.select("cart_id").distinct(), "cart_id", "left_anti")
+        events = base.where("event_id is not null").unionByName(changes)
+        return untouched.unionByName(winning_events(events))
 
     def fact(self) -> DataFrame:
-        schema = T.StructType(FACT_SALES.fields + [T.StructField("_live", T.BooleanType()),
-                                                   T.StructField("bucket", T.IntegerType())])
-        if not self.exists("fact"):
-            return self.spark.createDataFrame([], schema).drop("bucket", "_live")
-        return self.spark.read.schema(schema).parquet(self.path("fact")).where("_live").drop("bucket", "_live")
+        """Fact lines of every cart that is not deleted."""
+        live = self.state().where("op != 'delete'")
+        lines = explode_lines(live, [F.col("cart_id").alias("pedido_id"), F.col("userId").alias("cliente_id"), "event_time"])
+        if self.date_mode == DATE_FROM_EVENT:
+            data_pedido = F.to_date("event_time")
+        else:
+            data_pedido = order_date(F.col("pedido_id"), self.seed, self.end_date)
+        amounts = line_amounts(F.col("preco_unit"), F.col("quantidade"), F.col("desconto_pct"))
+        return lines.select(
+            "pedido_id", data_pedido.alias("data_pedido"), "cliente_id", "produto_id", "quantidade", "preco_unit",
+            "desconto_pct", *[c.alias(n) for n, c in amounts.items()],
+        )
 
     def daily(self) -> DataFrame:
         """Days of the winning event time of carts with an upsert state: carts and net revenue."""
-        schema = "bucket int, dia date, carts bigint, faturamento decimal(28,2), _live boolean"
-        daily = (self.spark.read.schema(schema).parquet(self.path("daily")).where("_live") if self.exists("daily")
-                 else self.spark.createDataFrame([], schema))
-        return daily.groupBy("dia").agg(
-            F.sum("carts").alias("carts"), F.sum("faturamento").cast("decimal(18,2)").alias("faturamento")
-        )
-
-    def bucket_of(self, cart_id: F.Column) -> F.Column:
-        return F.pmod(F.xxhash64(cart_id), F.lit(self.buckets)).cast("int")
+        return self.state().where("op = 'upsert'").select(
+            F.to_date("event_time").alias("dia"), cart_net_value(F.coalesce(F.col("products"), F.array())).alias("_net"),
+        ).groupBy("dia").agg(F.count(F.lit(1)).alias("carts"), F.sum("_net").cast("decimal(18,2)").alias("faturamento"))
+
+    def _at(self, name: str) -> tuple:
+        """The file system and path of a folder of this store."""
+        sc = self.spark.sparkContext
+        path = sc._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        return path.getFileSystem(sc._jsc.hadoopConfiguration()), path
+
+    def _read(self, name: str) -> DataFrame:
+        fs, path = self._at(name)
+        if not fs.exists(path):
+            return self.spark.createDataFrame([], STATE_SCHEMA)
+        return self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.root}/{name}")
 
     # Writing --------------------------------------------------------------
 
     def initialise(self, snapshot_carts: DataFrame) -> None:
         """Start from a cart snapshot: distinct records, no events."""
-        rows = snapshot_carts.dropDuplicates().select(
+        self._start(snapshot_carts.dropDuplicates().select(
             F.col("id").alias("cart_id"), F.lit(None).cast("timestamp_ntz").alias("event_time"),
-            F.lit(None).cast("bigint").alias("event_id"), F.lit("snapshot").alias("op"), "userId", "products",
-        ).withColumn("bucket", self.bucket_of(F.col("cart_id")))
-        self._rewrite(rows, full=True)
+            F.lit(None).cast("bigint").alias("event_id"), F.lit("snapshot").alias("op"), "userId", "products"))
 
     def apply(self, events: DataFrame) -> None:
         """Merge a batch of feed events (duplicates and late events allowed)."""
         winners = winning_events(events.select("event_id", "cart_id", "op", "event_time", "userId", "products"))
-        winners = winners.select(
-            "cart_id", "event_time", "event_id", "op", "userId", "products", self.bucket_of(F.col("cart_id")).alias("bucket")
-        )
-        staged_winners = self._stage(winners, "winners")
-        # At most ``buckets`` small integers reach the driver.
-        touched = [r["bucket"] for r in staged_winners.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        old = self.state().where(F.col("bucket").isin(touched))
-        contenders = old.where(F.col("event_id").isNotNull()).join(
-            staged_winners.select("cart_id"), "cart_id", "left_semi"
-        ).unionByName(staged_winners)
-        merged = winning_events(contenders.withColumnRenamed("bucket", "_bucket")).withColumnRenamed("_bucket", "bucket")
-        kept = old.join(staged_winners.select("cart_id"), "cart_id", "left_anti")
-        new_state = kept.unionByName(merged.select(*STATE_SCHEMA.fieldNames()))
-        self._rewrite(new_state, full=False)
-
-    def _stage(self, df: DataFrame, name: str) -> DataFrame:
-        path = self.path(f"_staging/{name}")
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
-    def _rewrite(self, new_state: DataFrame, full: bool) -> None:
-        mode = "static" if full else "dynamic"
-        touched = sorted(self._write(new_state, "state", mode, [], staged=True))
-        staged = self.state().where(F.col("bucket").isin(touched)) if touched else self.state().limit(0)
-        live = staged.where(F.col("op") != "delete")
-        lines = explode_lines(live, [F.col("cart_id").alias("pedido_id"), F.col("userId").alias("cliente_id"),
-                                     "event_time", "bucket"])
-        if self.date_mode == DATE_FROM_EVENT:
-            data_pedido = F.to_date("event_time")
-        else:
-            data_pedido = order_date(F.col("pedido_id"), self.seed, self.end_date)
-        amounts = line_amounts(F.col("preco_unit"), F.col("quantidade"), F.col("desconto_pct"))
-        fact = lines.select(
-            "pedido_id", data_pedido.alias("data_pedido"), "cliente_id", "produto_id", "quantidade", "preco_unit",
-            "desconto_pct", *[c.alias(n) for n, c in amounts.items()], "bucket",
-        )
-        self._write(fact, "fact", mode, touched)
-        daily = live.where(F.col("op") == "upsert").select(
-            "bucket", F.to_date("event_time").alias("dia"),
-            cart_net_value(F.coalesce(F.col("products"), F.array())).alias("_net"),
-        ).groupBy("bucket", "dia").agg(F.count(F.lit(1)).alias("carts"), F.sum("_net").alias("faturamento"))
-        self._write(daily, "daily", mode, touched)
-
-    def _write(self, df: DataFrame, table: str, mode: str, touched: list[int], staged: bool = False) -> set[int]:
-        """Replace the touched buckets of ``table`` with ``df`` (all of it when ``mode`` is static).
-
-        ``staged`` first writes ``df`` to a staging folder, needed when ``df``
-        reads the table it replaces. A dynamic overwrite only replaces the
-        buckets that receive rows, so every touched bucket also receives one
-        marker row (``_live`` false) that readers skip: a bucket whose carts
-        all went away is replaced too, and no folder is ever deleted by hand.
-        Returns the buckets written, observed during the write.
+        winners.select(*STATE_SCHEMA.fieldNames()).write.mode("append").parquet(f"{self.root}/{self.generation()}/changes")
+
+    def compact(self) -> None:
+        """Start a generation from the current state once the changes outweigh their base.
+
+        Each time the state has about doubled, so a cart is rewritten seldom.
         """
-        if staged:
-            df = self._stage(df, f"out-{table}")
-        if table != "state":
-            df = df.withColumn("_live", F.lit(True))
-            if mode == "dynamic" and touched:
-                markers = self.spark.createDataFrame([(b,) for b in touched], "bucket int").select(
-                    *[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields if f.name not in
-                      ("bucket", "_live")],
-                    "bucket", F.lit(False).alias("_live"),
-                )
-                df = df.unionByName(markers)
-        obs = Observation(f"buckets-{table}-{uuid.uuid4().hex[:8]}")
-        observed = df.observe(obs, F.collect_set("bucket").alias("buckets"))
-        (observed.write.mode("overwrite").option("partitionOverwriteMode", mode)
-         .partitionBy("bucket").parquet(self.path(table)))
-        return set(obs.get["buckets"] or [])
+        now = self.generation()
+        if self._size(f"{now}/changes") > self._size(f"{now}/base"):
+            self._start(self.state())
+
+    def _start(self, state: DataFrame) -> None:
+        following = self.generation() + 1
+        state.select(*STATE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/{following}/base")
+        fs, ready = self._at(f"ready/{following}")
+        fs.mkdirs(ready)
+
+    def _size(self, name: str) -> int:
+        fs, path = self._at(name)
+        return fs.getContentSummary(path).getLength() if fs.exists(path) else 0

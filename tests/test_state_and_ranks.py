@@ -1,4 +1,4 @@
-"""The distributed rank and the bucketed cart state store on hand-built rows."""
+"""The distributed rank and the cart state store on hand-built rows."""
 
 import datetime as dt
 import random
@@ -36,21 +36,22 @@ def _cart(i, user, price):
             "totalProducts": None, "totalQuantity": None}
 
 
-def test_state_store_deletes_whole_buckets(spark, scratch_dir):
+def test_state_store_merges_and_compacts(spark, scratch_dir):
     carts = spark.createDataFrame([_cart(i, 1, float(i)) for i in range(1, 9)], CARTS)
-    store = CartStateStore(spark, scratch_dir, buckets=2, date_mode=DATE_SEEDED)
+    store = CartStateStore(spark, scratch_dir, date_mode=DATE_SEEDED)
+    assert store.fact().count() == store.daily().count() == 0
     store.initialise(carts)
     assert store.fact().count() == 8
-    buckets = {r["cart_id"]: r["bucket"] for r in store.state().collect()}
-    doomed = [c for c, b in buckets.items() if b == buckets[1]]
     t = dt.datetime(2025, 6, 1)
+    doomed = [2, 3, 5]
     events = spark.createDataFrame(
         [(100 + c, c, "delete", t, t, 1, None) for c in doomed]
         + [(200 + c, c, "upsert", t - dt.timedelta(days=1), t, 1, None) for c in doomed],  # older: loses
         CART_FEED,
     )
-    for _ in range(2):  # applying the same batch again changes nothing
+    for _ in range(4):  # applying the same batch again changes nothing
         store.apply(events)
-        fact = store.fact()
-        assert {r["pedido_id"] for r in fact.collect()} == set(range(1, 9)) - set(doomed)
+        store.compact()
+        assert {r["pedido_id"] for r in store.fact().collect()} == set(range(1, 9)) - set(doomed)
         assert store.state().where(F.col("op") == "delete").count() == len(doomed)
+    assert store.generation() > 1

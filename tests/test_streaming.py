@@ -1,14 +1,17 @@
 """Streaming and incremental jobs give the same result for any batching,
 across stops and restarts, and when input is replayed."""
 
+import itertools
 import os
 import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shopstar.plans import streams
 from shopstar.plans.expected_sql import expected_sql
+from shopstar.streaming.cart_state import CartStateStore
 from tests.compare import assert_same
 from tests.conftest import sf_dir
 
@@ -39,8 +42,6 @@ def test_stream_over_batches_and_restarts(spark, landing_dir, job):
     parts = _landing_parts(sf_dir("odd"), 5)
     fn = getattr(streams, job)
     kwargs = {"max_files_per_trigger": 1}
-    if job in ("stream_feed_to_fact", "stream_current_revenue_by_day"):
-        kwargs["buckets"] = 4
     _land(landing_dir, parts[0], "part-0")
     _land(landing_dir, parts[1], "part-1")
     fn(spark, landing_dir, **kwargs).collect()  # first run, then the job stops
@@ -58,36 +59,60 @@ def test_refresh_star_incremental_runs(spark, scratch_dir):
     feed = pq.read_table(os.path.join(data, "cart_feed.parquet")).to_pandas()
     cuts = feed["landed_at"].quantile([0.3, 0.6]).tolist()
     out = os.path.join(scratch_dir, "star")
-    streams.refresh_star_incremental(spark, data, out_dir=out, buckets=4, up_to=cuts[0]).collect()
-    streams.refresh_star_incremental(spark, data, out_dir=out, buckets=4, up_to=cuts[1]).collect()
-    streams.refresh_star_incremental(spark, data, out_dir=out, buckets=4, up_to=cuts[1]).collect()  # rerun
-    result = streams.refresh_star_incremental(spark, data, out_dir=out, buckets=4)
+    streams.refresh_star_incremental(spark, data, out_dir=out, up_to=cuts[0]).collect()
+    streams.refresh_star_incremental(spark, data, out_dir=out, up_to=cuts[1]).collect()
+    streams.refresh_star_incremental(spark, data, out_dir=out, up_to=cuts[1]).collect()  # rerun
+    result = streams.refresh_star_incremental(spark, data, out_dir=out)
     assert_same(result, data, expected_sql("refresh_star_incremental"))
 
 
-def test_stream_recovers_from_a_crash_mid_batch(spark, landing_dir, monkeypatch):
-    from shopstar.streaming.cart_state import CartStateStore
+class Stopped(Exception):
+    """A stop simulated by the tests."""
 
-    parts = _landing_parts(sf_dir("odd"), 3)
-    for i, part in enumerate(parts):
+
+@pytest.mark.parametrize("written", [False, True])
+def test_stream_recovers_from_a_stop_around_a_batch(spark, landing_dir, monkeypatch, written):
+    for i, part in enumerate(_landing_parts(sf_dir("odd"), 3)):
         _land(landing_dir, part, f"part-{i}")
-    original = CartStateStore._write
-    crashes = {"left": 1}
-
-    def crash_once(self, df, table, mode, touched, staged=False):
-        if table == "fact" and crashes["left"]:
-            crashes["left"] -= 1
-            raise RuntimeError("simulated failure after the state was written")  # made up for the test
-        return original(self, df, table, mode, touched, staged)
-
-    monkeypatch.setattr(CartStateStore, "_write", crash_once)
-    with pytest.raises(Exception):
-        streams.stream_feed_to_fact(spark, landing_dir, buckets=4, max_files_per_trigger=1).collect()
-    result = streams.stream_feed_to_fact(spark, landing_dir, buckets=4, max_files_per_trigger=1)
-    assert crashes["left"] == 0
+    apply = CartStateStore.apply
+
+    def stopped(self, events):
+        if written:
+            apply(self, events)
+        raise Stopped
+
+    with monkeypatch.context() as patch:
+        patch.setattr(CartStateStore, "apply", stopped)
+        with pytest.raises(Exception, match="Stopped"):
+            streams.stream_feed_to_fact(spark, landing_dir, max_files_per_trigger=1)
+    result = streams.stream_feed_to_fact(spark, landing_dir, max_files_per_trigger=1)
     assert_same(result, landing_dir, expected_sql("stream_feed_to_fact"))
 
 
+@pytest.mark.parametrize("written", [False, True])
+def test_refresh_recovers_from_a_stop_around_every_write(spark, scratch_dir, monkeypatch, written):
+    data, write = sf_dir("odd"), DataFrameWriter.parquet
+    for stop in range(20):
+        out, writes = os.path.join(scratch_dir, str(stop)), itertools.count()
+
+        def parquet(self, path, *args, stop=stop, writes=writes, **options):
+            last = next(writes) == stop
+            if written or not last:
+                write(self, path, *args, **options)
+            if last:
+                raise Stopped
+
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameWriter, "parquet", parquet)
+            try:
+                streams.refresh_star_incremental(spark, data, out_dir=out)
+                break
+            except Stopped:
+                pass
+        assert_same(streams.refresh_star_incremental(spark, data, out_dir=out), data, expected_sql("refresh_star_incremental"))
+    assert 3 <= stop < 19
+
+
 def test_write_fact_partitioned_reads_back_as_the_fact(spark, scratch_dir):
     from pyspark.sql import functions as F
 
