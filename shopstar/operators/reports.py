@@ -178,11 +178,16 @@ def revenue_by_weekday(fact: DataFrame) -> DataFrame:
 
 
 def revenue_rollup(fact: DataFrame) -> DataFrame:
-    """Net revenue and orders by month with quarter, year and grand-total subtotals."""
-    cal = with_calendar(fact)
-    rolled = cal.rollup("ano", "trimestre", "mes").agg(
-        F.count_distinct("pedido_id").alias("orders"),
-        money_sum(F.col("valor_liquido")).alias("faturamento"),
+    """Net revenue and orders by month with quarter, year and grand-total subtotals.
+
+    An order has one date, so the orders of months add up to those of longer
+    periods, and only the few monthly rows are rolled up.
+    """
+    monthly = with_calendar(fact).groupBy("ano", "trimestre", "mes").agg(
+        F.count_distinct("pedido_id").alias("_orders"), F.sum("valor_liquido").alias("_net"))
+    rolled = monthly.rollup("ano", "trimestre", "mes").agg(
+        F.sum("_orders").alias("orders"),
+        money_sum(F.col("_net")).alias("faturamento"),
         F.grouping_id().alias("_gid"),
     )
     level = (
