@@ -206,7 +206,8 @@ def write_by_month(fact_df: DataFrame, path: str) -> DataFrame:
     """
     spark = fact_df.sparkSession
     months_obs = Observation("months_written")
-    by_month = fact_df.withColumn("ano_mes", month_key(F.col("data_pedido")))
+    # Rows of a month come together, in partitions of the advised size, so a month gets few files whatever the number of tasks.
+    by_month = fact_df.withColumn("ano_mes", month_key(F.col("data_pedido"))).hint("rebalance", "ano_mes")
     observed = by_month.observe(months_obs, F.collect_set("ano_mes").alias("months"))
     (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("ano_mes").parquet(path))
