@@ -37,8 +37,6 @@ DOUBT = 5
 MIN_STEM, STEM_TERMS, MAX_CLEAN_STEM_SHARE = 4, 4, 0.3
 #: Marks a stem in the lexicon.
 ANY_ENDING = "*"
-#: Terms of the lexicon, most used first; bounds the trie.
-MAX_TERMS = 5_000
 #: Shorter terms must be spelled correctly.
 MIN_FUZZY = 5
 #: Words on either side of a match that may hold its quotation marks.
@@ -140,15 +138,13 @@ def learn_terms(rows: DataFrame) -> dict[str, float]:
     clean = documents(contexts(0).join(toxic.select("word"), "word", "left_semi"), "clean")
     terms = toxic.join(clean, "word", "left").fillna(0, ["clean"]).where(
         (F.col("clean") <= MAX_CLEAN_SHARE * (F.col("toxic") + F.col("clean"))) & (F.length("word") >= 3))
-    best = terms.orderBy(F.desc("toxic"), "word").limit(MAX_TERMS).collect()
-    return {r.word: r.toxic / (r.toxic + r.clean + DOUBT) for r in best}
+    return {r.word: r.toxic / (r.toxic + r.clean + DOUBT) for r in terms.collect()}
 
 
 def learn_stems(rows: DataFrame, terms: dict[str, float]) -> dict[str, float]:
     """Stems that several terms share, with their weights, over all rows.
 
-    At most ``MAX_TERMS`` terms propose them, which bounds their number. They
-    are weighed by contexts: the words before them, with the word itself.
+    They are weighed by contexts: the words before them, with the word itself.
     """
     begins = Counter(term[:k] for term in terms for k in range(MIN_STEM, len(term)))
     stems = {stem for stem, n in begins.items() if n >= STEM_TERMS}
@@ -238,10 +234,7 @@ def strength(found: Column | str, text: Column | str) -> Column:
 
 
 def harmless_lookalikes(rows: DataFrame, terms: dict[str, float]) -> dict[str, float]:
-    """Words one edit from a term that documents labelled 0 use, each with weight 0.
-
-    They lie one edit around at most ``MAX_TERMS`` terms, which bounds them.
-    """
+    """Words one edit from a term that documents labelled 0 use, each with weight 0."""
     found = rows.where("label = 0").select("text", F.explode(toxic_matches(rows.sparkSession, "text", terms)).alias("m"))
     words = found.where("m.edits > 0").select(F.expr("lower(substring(text, m.start + 1, m.end - m.start))").alias("word")).distinct()
     return {r.word: 0.0 for r in words.collect()}

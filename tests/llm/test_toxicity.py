@@ -1,8 +1,9 @@
 import itertools
+import random
 
 import pytest
 
-from shopstar.llm.toxicity import Lexicon, fit, matches, strength, toxic_matches
+from shopstar.llm.toxicity import Lexicon, fit, learn_terms, matches, strength, toxic_matches
 
 # Invented insults and filler words.
 INSULTS = ["grumbolt", "snarfel", "wexling", "dratsock"]
@@ -55,6 +56,13 @@ def test_learned_terms_separate(spark, rows):
     assert found[1] > 1 and found[2] == found[3] == found[4] == 0
 
 
+def test_every_qualifying_term_is_learned(spark):
+    # Invented words, in another order in each document.
+    words = [f"insult{i}" for i in range(6_000)]
+    texts = [(i, " ".join(random.Random(i).sample(words, len(words))), 1) for i in range(8)]
+    assert set(learn_terms(spark.createDataFrame(texts, "doc_id long, text string, label int"))) == set(words)
+
+
 def test_nothing_to_learn_from(rows):
     model = fit(rows.limit(0))
     assert model.terms == {} and model.offset == 0
