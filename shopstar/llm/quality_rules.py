@@ -2,8 +2,9 @@
 
 Each document is described by two histograms: the classes of its characters
 and the common words it uses. Both are compared with the same histograms of
-every language in the corpus by Jensen-Shannon distance; a text far from all
-of them (symbol noise, shouting, tables of terms, random strings) is rejected.
+its own language and of every widespread one by Jensen-Shannon distance; a
+text far from all of them (symbol noise, shouting, tables of terms, random
+strings) is rejected.
 Length guards keep histograms of too few characters or words from deciding.
 """
 
@@ -13,6 +14,7 @@ import re
 import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar.llm.tables import read
+from shopstar.session import ScratchTables
 
 #: A word is a run of anything but ASCII white space.
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -35,8 +38,9 @@ MIN_WORDS = 50
 #: A word is common when it makes up this share of its language's words, so a
 #: language has at most 200 of them.
 COMMON_SHARE = 0.005
-#: Languages below this share of the corpus's words give no reference, so
-#: there are at most 1,000 references.
+#: Languages from this share of the corpus's words on are widespread: texts of
+#: any language are compared with them. A rarer language is the reference of its
+#: own texts only, so a few odd texts under one name can't excuse others.
 LANGUAGE_SHARE = 0.001
 
 CLASSES = ["lower", "upper", "digit", "space", "punctuation", "symbol", "other letter", "other"]
@@ -84,7 +88,17 @@ def duplicate_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
-def language_references(docs: DataFrame) -> list[dict]:
+class References(NamedTuple):
+    """Histograms of the widespread languages, and a table with those of the rarer ones.
+
+    The table has ``lang`` and ``own``, a struct of two maps: ``classes`` and ``words``.
+    """
+
+    widespread: list[dict]
+    rare: DataFrame
+
+
+def language_references(docs: DataFrame) -> References:
     """Character-class and common-word shares of each language, over all documents.
 
     Rows without text or ``lang`` add nothing. Words rarer than a tenth of
@@ -114,9 +128,14 @@ def language_references(docs: DataFrame) -> list[dict]:
     try:
         sizes = counts.where("kind = 'words'").select("lang", F.col("n").alias("total"))
         corpus = sizes.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
+        shares = counts.join(sizes.where("total > 0"), "lang").where(f"kind = 'class' or kind = 'word' and n >= total * {COMMON_SHARE}")
+        widespread = F.col("total") >= max(1, LANGUAGE_SHARE * corpus)
         # At most 1,000 languages with 200 words and 8 classes each come to the driver.
-        rows = counts.join(sizes.where(F.col("total") >= max(1, LANGUAGE_SHARE * corpus)), "lang").where(
-            f"kind = 'class' or kind = 'word' and n >= total * {COMMON_SHARE}").collect()
+        rows = shares.where(widespread).collect()
+        histogram = lambda kind: F.map_from_entries(F.collect_list(F.when(F.col("kind") == kind, F.struct("key", F.col("n") / F.col("total")))))
+        rare = shares.where(~widespread).groupBy("lang").agg(F.struct(histogram("class").alias("classes"), histogram("word").alias("words")).alias("own"))
+        # Written, so that its real size decides how it is joined to the documents.
+        rare = ScratchTables(docs.sparkSession, "languages").put(rare, "rare")
     finally:
         counts.unpersist()
     references = []
@@ -127,7 +146,7 @@ def language_references(docs: DataFrame) -> list[dict]:
             "classes": [classes[name] / sum(classes.values()) for name in CLASSES],
             "words": {r.key: r.n / r.total for r in sorted(rows) if r.lang == lang and r.kind == "word"},
         })
-    return references
+    return References(references, rare)
 
 
 def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -143,51 +162,70 @@ MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_
 
 
 def measure(references: list[dict]):
-    """A column function from text to the struct ``MEASURES``.
+    """A column function from text and its language's own histograms, or null, to the struct ``MEASURES``.
 
     Distances are those to the nearest language, 0 when there is no
     reference or the text is under its length guard. Null counts as empty.
     """
     @F.arrow_udf(f"struct<{MEASURES.replace(' ', ':').replace(',:', ',')}>")
-    def measures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def measures(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         table = _class_table()
         class_shares = np.array([r["classes"] for r in references]).reshape(-1, len(CLASSES))
         common = sorted({word for r in references for word in r["words"]})
         index = {word: i for i, word in enumerate(common)}
-        word_shares = np.array([[r["words"].get(word, 0.0) for word in common] for r in references]).reshape(len(references), -1)
+        word_shares = np.array([[r["words"].get(word, 0.0) for word in common] for r in references]).reshape(len(references), len(common))
         word_shares = np.hstack([word_shares, 1 - word_shares.sum(axis=1, keepdims=True)])
 
-        def row(text: str) -> tuple:
+        def own_distances(classes: np.ndarray, words: list[str], own: dict) -> tuple[float, float]:
+            usual, shares = (dict(own[name]) for name in ("classes", "words"))
+            usual = np.array([usual[name] for name in CLASSES])
+            counts = Counter(map(_plain, words))
+            known = [*shares, *(word for word in counts if word in index and word not in shares)]
+            found = np.array([counts[word] for word in known]) / max(1, len(words))
+            expected = np.array([shares.get(word, 0.0) for word in known])
+            with_rest = lambda part: np.append(part, max(0.0, 1 - part.sum()))
+            return (float(distance(classes / max(1, classes.sum()), usual[None] / usual.sum())[0]),
+                    float(distance(with_rest(found), with_rest(expected)[None])[0]))
+
+        def row(text: str, own: dict | None) -> tuple:
             words = WORD.findall(text)
             classes = _class_counts(text, table)
-            chars = words_off = 0.0
-            if references and len(text) >= MIN_CHARS:
+            chars = words_off = 0.0 if own is None and not references else 1.0
+            if len(text) < MIN_CHARS:
+                chars = 0.0
+            elif references:
                 chars = distance(classes / classes.sum(), class_shares).min()
-            if references and len(words) >= MIN_WORDS:
+            if len(words) < MIN_WORDS:
+                words_off = 0.0
+            elif references:
                 found = np.fromiter((index.get(_plain(word), len(common)) for word in words), np.int64, len(words))
                 words_off = distance(np.bincount(found, minlength=len(common) + 1) / len(words), word_shares).min()
+            if own is not None:
+                own_chars, own_words = own_distances(classes, words, own)
+                chars, words_off = min(chars, own_chars), min(words_off, own_words)
             return (len(words), sum(map(len, words)), int(classes[5]), duplicate_lines(text), repeat_words(words),
                     float(chars), float(words_off))
 
         names = [field.split()[0] for field in MEASURES.split(", ")]
-        for texts in batches:
-            columns = list(zip(*(row(text.as_py() or "") for text in texts))) or [[]] * len(names)
+        for texts, owns in batches:
+            columns = list(zip(*(row(text.as_py() or "", own.as_py()) for text, own in zip(texts, owns, strict=True)))) or [[]] * len(names)
             yield pa.StructArray.from_arrays(
                 [pa.array(c, pa.float64() if name.endswith("distance") else pa.int64()) for c, name in zip(columns, names, strict=True)], names)
 
     return measures
 
 
-def judge(docs: DataFrame, references: list[dict] | None = None) -> DataFrame:
+def judge(docs: DataFrame, references: References | None = None) -> DataFrame:
     """Add a struct ``rules`` with the measures, ``base_failed`` and ``kept`` to each document.
 
     A text fails the base rules with fewer than 50 words, or when over half
     of its words repeat in three-word windows. It is kept when it passes them
-    and lies near some language. Null and empty texts fail. Repeated rows are
+    and lies near its own or a widespread language. Null and empty texts fail. Repeated rows are
     judged alike, and other columns stay as they are.
     """
     references = language_references(docs) if references is None else references
-    measured = docs.withColumn("rules", measure(references)("text"))
+    own = references.rare.select(F.col("lang").alias("_lang"), F.col("own").alias("_own"))
+    measured = docs.join(own, F.col("lang") == F.col("_lang"), "left").withColumn("rules", measure(references.widespread)("text", "_own")).drop("_lang", "_own")
     failed = F.expr("rules.n_words < 50 or 100 * rules.n_repeat_words > 50 * rules.n_words")
     ordinary = F.expr(f"rules.char_distance <= {MAX_CHAR_DISTANCE} and rules.word_distance <= {MAX_WORD_DISTANCE}")
     return measured.withColumn("rules", F.col("rules").withField("base_failed", failed).withField("kept", ~failed & ordinary))

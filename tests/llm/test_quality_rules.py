@@ -40,5 +40,21 @@ def test_verdicts(spark):
     assert failed[100] and failed[102] and failed[104] and not failed[103]
 
 
+def test_texts_of_a_rare_language_are_kept(spark):
+    # Made-up texts: much English and two short ones from a list of Arabic words.
+    rng = np.random.default_rng(2)
+    english = [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}e" for i in range(600)]
+    arabic = ("في من على إلى هذا كان البيت المدينة الكتاب الولد النهر السماء الشمس القمر الطريق "
+              "المدرسة الصباح المساء الماء الخبز الشجرة البحر الجبل الباب النافذة السوق الصديق اللغة الحديقة الزهرة").split()
+    rows = [(i, " ".join(rng.choice(english, 8_000)), "en") for i in range(20)]
+    rows += [(100 + i, " ".join(rng.permutation(arabic * 2)), "ar") for i in range(2)]
+    rows += [(200, " ".join(f"{w}$$$%%%" for w in english[:120]), "ar")]
+    judged = {r.doc_id: r.rules for r in rules.judge(spark.createDataFrame(rows[:-1], "doc_id long, text string, lang string")).collect()}
+    assert len(judged) == 22 and all(r.kept for r in judged.values())
+    # Noise under a rare language's name stays noise, and a language may have no words.
+    references = rules.language_references(spark.createDataFrame([*rows[:-1], (300, "", "xx")], "doc_id long, text string, lang string"))
+    assert not rules.judge(spark.createDataFrame(rows[-1:], "doc_id long, text string, lang string"), references).first().rules.kept
+
+
 def test_no_rows(spark):
     assert rules.judge(spark.createDataFrame([], "doc_id long, text string, lang string")).collect() == []
