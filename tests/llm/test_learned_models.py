@@ -46,6 +46,15 @@ def test_languages_of_odd_texts(spark):
     assert {(r.lang_pred, r.score) for r in unknown} == {("und", 0.0)}
 
 
+def test_model_keeps_every_sequence(spark):
+    # Made-up text of a language with many letters, among many small languages.
+    text = "".join(map(chr, np.random.default_rng(3).integers(0x4E00, 0x9000, 12_000)))
+    rows = [(i, f"word {i}", f"l{i:03}") for i in range(300)] + [(300, text, "zz")]
+    model = language_id.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    expected = np.unique(language_id.grams(text, language_id.letter_table()))
+    assert len(model.languages) == 301 and np.array_equal(model.levels[model.languages.index("zz")][-1].keys, expected)
+
+
 def test_held_out_documents_are_recognised(spark, sf001):
     documents = spark.read.parquet(os.path.join(sf001, "documents.parquet")).where("text rlike '[a-z]{3}' and lang is not null")
     languages = language_id.document_languages(spark, sf001).where("held_out").join(documents.select("doc_id", "lang"), "doc_id")
