@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar.llm.tables import read
+from shopstar.session import ScratchTables
 
 
 def held_out(doc_id: Column | str = "doc_id") -> Column:
@@ -14,10 +15,19 @@ def held_out(doc_id: Column | str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def training_rows(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` (0 or 1) of labelled documents that are not held out."""
+def training_rows(spark: SparkSession, data_dir: str, label: str, most: int) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` (0 or 1) of labelled documents that are not held out.
+
+    With more than ``most`` labels, those with the smallest hashes of ``doc_id``
+    are a random sample. They are chosen from the labels alone, so the texts are
+    read once and never shuffled, and written, so that every pass of a fit reads
+    the sample only.
+    """
     labels = read(spark, data_dir, "labels").where(F.col(label).isin(0, 1) & ~held_out()).select("doc_id", F.col(label).cast("int").alias("label"))
-    return read(spark, data_dir, "documents").where(~held_out()).select("doc_id", "text").join(labels, "doc_id")
+    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    # At most ``most`` ids, so they fit a broadcast.
+    rows = read(spark, data_dir, "documents").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return ScratchTables(spark, "labelled").put(rows, "rows")
 
 
 def fit_sigmoid(values: np.ndarray, labels: np.ndarray, weights: np.ndarray | None = None) -> tuple[float, float]:

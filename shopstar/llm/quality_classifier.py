@@ -24,7 +24,7 @@ from shopstar.llm.tables import read
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 #: N-grams are hashed to so many features, which bounds the model.
 FEATURES = 1 << 18
-#: The support vector machine is fitted on at most so many labelled documents.
+#: The classifier learns from at most so many labelled documents.
 MAX_SAMPLE = 20_000
 PASSES = 8
 PENALTY = 1.0
@@ -38,7 +38,7 @@ class Features:
 
     def __call__(self, text: str | None) -> np.ndarray:
         tokens = TOKEN.findall(text or "")
-        if len(self.known) > 2_000_000:
+        if len(self.known) > 250_000:
             self.known = {}
         for token in set(tokens).difference(self.known):
             self.known[token] = zlib.crc32(token.encode())
@@ -112,15 +112,15 @@ def fit(rows: DataFrame) -> Model:
     Without rows every score is one half.
     """
     ratios = log_count_ratios(rows)
-    sample = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_SAMPLE)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features = Features()
         for batch in batches:
-            found = [features(text).astype(np.int32).tobytes() for text in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch.column(1)], ["features", "label"])
+            found = [features(text).astype(np.int32).tobytes() for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(found, pa.binary()), batch.column("label")], ["key", "features", "label"])
 
-    sample = sample.select("text", "label").mapInArrow(describe, "features binary, label int").toArrow()
+    described = rows.select(F.xxhash64("doc_id").alias("key"), "text", "label").mapInArrow(describe, "key long, features binary, label int")
+    sample = described.orderBy("key", "features").limit(MAX_SAMPLE).toArrow()
     labels = sample["label"].to_numpy()
     if not len(labels):
         return Model(ratios, np.zeros(FEATURES + 1), 0.0, 0.0)
@@ -152,7 +152,7 @@ def score(spark: SparkSession, text: Column | str, model: Model) -> Column:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learned from the labelled ones that are not held out."""
-    model = fit(training_rows(spark, data_dir, "quality"))
+    model = fit(training_rows(spark, data_dir, "quality", MAX_SAMPLE))
     docs = read(spark, data_dir, "documents")
     return docs.select("doc_id", held_out().alias("held_out"), score(spark, "text", model).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))

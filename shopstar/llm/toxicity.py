@@ -42,6 +42,8 @@ MIN_FUZZY = 5
 #: Words on either side of a match that may hold its quotation marks.
 CONTEXT = 6
 QUOTED_WEIGHT, MISSPELLED_WEIGHT = 0.2, 0.8
+#: The lexicon is learned from at most so many labelled documents.
+MAX_SAMPLE = 50_000
 #: In texts well beyond this length a match counts less, as more arise by chance.
 USUAL_CHARS = 600
 
@@ -99,7 +101,7 @@ class Lexicon:
             key = state, letter
             state = self.next.get(key)
             if state is None:
-                if len(self.next) > 1_000_000:
+                if len(self.next) > 200_000:
                     self.next = {}
                 state = self.next[key] = self._step(*key)
             if not state:
@@ -175,6 +177,7 @@ def _quoted(text: str, words: list[re.Match], k: int) -> bool:
     before = text[words[max(0, k - CONTEXT)].start() - 1 if k > CONTEXT else 0:words[k].start()]
     after = text[words[k].end():words[min(len(words) - 1, k + CONTEXT)].end() + 1]
     # An apostrophe inside a word is no quotation mark.
+    before, after = (re.sub(r"(?<=\w)['’](?=\w)", "", side) for side in (before, after))
     opened = re.search(rf"(?:^|[\s(])[{QUOTES}][^{QUOTES}]*$", before)
     return bool(opened and re.search(rf"^[^{QUOTES}]*[{QUOTES}](?:\W|$)", after))
 
@@ -182,7 +185,7 @@ def _quoted(text: str, words: list[re.Match], k: int) -> bool:
 def matches(text: str, terms: dict[str, float], lexicon: Lexicon, known: dict) -> list[dict]:
     """Every lexicon match: offsets, the term meant, edits, whether quoted, and its weight."""
     found, words, spellings = [], None, set(WORD.findall(text))
-    if len(known) > 2_000_000:
+    if len(known) > 250_000:
         known.clear()
     for key in spellings:
         if key not in known:
@@ -259,7 +262,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Learned from the labelled documents that are not held out.
     """
-    model = fit(training_rows(spark, data_dir, "toxic"))
+    model = fit(training_rows(spark, data_dir, "toxic", MAX_SAMPLE))
     docs = read(spark, data_dir, "documents").select(
         "doc_id", held_out().alias("held_out"), "text", toxic_matches(spark, "text", model.terms).alias("matches"))
     chance = 1 / (1 + F.exp(-(F.lit(model.slope) * strength("matches", "text") + F.lit(model.offset))))

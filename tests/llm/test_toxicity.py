@@ -38,6 +38,7 @@ def test_quotation_counts_less():
     find = lambda text: matches(text, terms, Lexicon(INSULTS), {})
     plain, quoted = find("you grumbolt you"), find('she wrote "you grumbolt you" there')
     assert not plain[0]["quoted"] and quoted[0]["quoted"] and quoted[0]["weight"] < plain[0]["weight"]
+    assert find("she wrote \"I don't like you grumbolt\" there")[0]["quoted"] and not find("I don't like you grumbolt, it's true")[0]["quoted"]
     assert find("grumbollt")[0]["edits"] == 1 and find("gr") == []
 
 
