@@ -14,6 +14,7 @@ from shopstar.plans.star import dataset_folder
 from shopstar.schemas import CART_FEED
 from shopstar.sources.tables import read_cart_feed, read_carts, table_path
 from shopstar.streaming import feed_jobs as fj
+from shopstar.streaming import sessions
 from shopstar.streaming.cart_state import DATE_FROM_EVENT, DATE_SEEDED, CartStateStore
 
 
@@ -47,6 +48,14 @@ def stream_invalid_line_counts(spark: SparkSession, data_dir: str, max_files_per
     return fj.invalid_line_counts_result(spark, f"{out}/partials")
 
 
+def shopper_sessions_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Activity sessions per shopper, kept by a stream, and whether each can still change."""
+    out, ckpt = _folders(spark, data_dir, "shopper_sessions_stream")
+    stream = fj.feed_stream(spark, table_path(data_dir, "cart_feed"), max_files_per_trigger)
+    sessions.session_pieces(stream, f"{out}/pieces", ckpt)
+    return sessions.sessions(spark, f"{out}/pieces")
+
+
 def _feed_state_store(spark: SparkSession, data_dir: str, job: str,
                       max_files_per_trigger: int | None) -> CartStateStore:
     out, ckpt = _folders(spark, data_dir, job)

@@ -113,6 +113,15 @@ PRICE_UPDATES = T.StructType(
     ]
 )
 
+CHECKOUTS = T.StructType(
+    [
+        T.StructField("order_id", T.LongType()),
+        T.StructField("userId", T.LongType()),
+        T.StructField("ordered_at", T.TimestampNTZType()),
+        T.StructField("products", T.ArrayType(CART_LINE)),
+    ]
+)
+
 API_PAGES = T.StructType(
     [
         T.StructField("page_id", T.LongType()),
@@ -131,6 +140,7 @@ RAW_TABLES = {
     "cart_feed": CART_FEED,
     "price_updates": PRICE_UPDATES,
     "api_pages": API_PAGES,
+    "checkouts": CHECKOUTS,
 }
 
 # Model tables -------------------------------------------------------------

@@ -51,3 +51,8 @@ def read_price_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw landed API pages."""
     return read_table(spark, data_dir, "api_pages")
+
+
+def read_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw orders with the time they were placed."""
+    return read_table(spark, data_dir, "checkouts")

@@ -38,7 +38,7 @@ def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.option("pathGlobFilter", name).parquet(parent)
 
 
-def _run(query_writer, checkpoint: str, available_now: bool = True):
+def run_stream(query_writer, checkpoint: str, available_now: bool = True):
     writer = query_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     q = writer.start()
@@ -47,7 +47,7 @@ def _run(query_writer, checkpoint: str, available_now: bool = True):
     return q
 
 
-def _batch_writer(path: str):
+def batch_writer(path: str):
     """A foreachBatch sink writing each batch to its own folder, replaced on replay."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -62,7 +62,7 @@ def dedup_feed(stream: DataFrame, sink: str, checkpoint: str, available_now: boo
     """Land each distinct event id once. The ids seen so far live in the
     streaming state store (RocksDB), so a redelivery is dropped however late."""
     deduped = stream.dropDuplicates(["event_id"])
-    return _run(deduped.writeStream.foreachBatch(_batch_writer(sink)), checkpoint, available_now)
+    return run_stream(deduped.writeStream.foreachBatch(batch_writer(sink)), checkpoint, available_now)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -72,7 +72,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(conf).exists(p))
 
 
-def _read_sink(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
+def read_sink(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
     """All batch folders of a sink; empty (with ``schema``) before the first batch."""
     full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
     if not _exists(spark, sink):
@@ -82,7 +82,7 @@ def _read_sink(spark: SparkSession, sink: str, schema: T.StructType) -> DataFram
 
 def read_batches(spark: SparkSession, sink: str) -> DataFrame:
     """The landed feed events of a :func:`dedup_feed` sink."""
-    return _read_sink(spark, sink, CART_FEED).drop("batch")
+    return read_sink(spark, sink, CART_FEED).drop("batch")
 
 
 # Windowed counts with a lateness limit ------------------------------------
@@ -106,8 +106,8 @@ def hourly_counts(stream: DataFrame, sink: str, checkpoint: str, available_now:
     ).agg(F.collect_set("event_id").alias("event_ids"))
     out = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "op", "cart_id",
                      "userId", "event_ids")
-    writer = out.writeStream.outputMode("update").foreachBatch(_batch_writer(sink))
-    return _run(writer, checkpoint, available_now)
+    writer = out.writeStream.outputMode("update").foreachBatch(batch_writer(sink))
+    return run_stream(writer, checkpoint, available_now)
 
 
 HOURLY_UPDATE_SCHEMA = T.StructType([
@@ -122,7 +122,7 @@ HOURLY_UPDATE_SCHEMA = T.StructType([
 
 def hourly_counts_result(spark: SparkSession, sink: str) -> DataFrame:
     """Final hourly counts from the update batches of :func:`hourly_counts`."""
-    updates = _read_sink(spark, sink, HOURLY_UPDATE_SCHEMA)
+    updates = read_sink(spark, sink, HOURLY_UPDATE_SCHEMA)
     latest = updates.groupBy("window_start", "window_end", "op", "cart_id", "userId").agg(
         F.max_by("event_ids", "batch").alias("event_ids")
     )
@@ -162,7 +162,7 @@ def invalid_line_counts(stream: DataFrame, sink: str, checkpoint: str, available
         )
         partial.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
-    return _run(upserts.writeStream.foreachBatch(write), checkpoint, available_now)
+    return run_stream(upserts.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 INVALID_COUNT_COLUMNS = ["events", "lines", "invalid_quantity", "null_quantity", "negative_price", "null_discount",
@@ -173,7 +173,7 @@ def invalid_line_counts_result(spark: SparkSession, sink: str) -> DataFrame:
     """Final daily counts summed from the partial batches of :func:`invalid_line_counts`."""
     cols = INVALID_COUNT_COLUMNS
     schema = T.StructType([T.StructField("dia", T.DateType())] + [T.StructField(c, T.LongType()) for c in cols])
-    parts = _read_sink(spark, sink, schema)
+    parts = read_sink(spark, sink, schema)
     return parts.groupBy("dia").agg(*[F.sum(c).cast("bigint").alias(c) for c in cols])
 
 
@@ -185,4 +185,4 @@ def cart_state_stream(stream: DataFrame, store: CartStateStore, checkpoint: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         store.apply(batch)
 
-    return _run(stream.writeStream.foreachBatch(merge), checkpoint, available_now)
+    return run_stream(stream.writeStream.foreachBatch(merge), checkpoint, available_now)

@@ -5,13 +5,13 @@ import os
 
 import pytest
 
-from shopstar.plans import analytics, feed, pages, quality, reports, reviews, star, streams
+from shopstar.plans import analytics, feed, orders, pages, quality, reports, reviews, star, streams
 from shopstar.schemas import RAW_TABLES
 
 
 def _jobs():
     jobs = {}
-    for module in (reports, star, quality, feed, reviews, streams, analytics, pages):
+    for module in (reports, star, quality, feed, reviews, streams, analytics, pages, orders):
         for name, fn in vars(module).items():
             if not inspect.isfunction(fn) or fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

@@ -37,7 +37,7 @@ def _land(folder: str, table, name: str):
 
 
 @pytest.mark.parametrize("job", ["stream_feed_dedup", "stream_hourly_feed_counts", "stream_invalid_line_counts",
-                                 "stream_feed_to_fact", "stream_current_revenue_by_day"])
+                                 "stream_feed_to_fact", "stream_current_revenue_by_day", "shopper_sessions_stream"])
 def test_stream_over_batches_and_restarts(spark, landing_dir, job):
     parts = _landing_parts(sf_dir("odd"), 5)
     fn = getattr(streams, job)
