@@ -11,14 +11,13 @@ whose size is the number of distinct (cart, product) pairs.
 from __future__ import annotations
 
 import math
-
 import uuid
-from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from shopstar.operators.graph import connected_components
 from shopstar.session import ScratchTables
 
 
@@ -84,39 +83,21 @@ def association_rules(itemsets: DataFrame, min_confidence: float = 0.01) -> Data
 def copurchase_components(carts: DataFrame) -> DataFrame:
     """Connected components of the co-purchase graph, labelled by their smallest product id.
 
-    Min-label propagation over the basket-product incidence: each round a
-    basket takes the smallest label of its products and each product the
-    smallest label of its baskets. Stops when no label changes. Each round's
-    labels are written as a scratch table and read back; the incidence is
-    partitioned once and kept for all rounds.
+    Linking each product of a basket to the basket's smallest one joins the
+    same products as all pairs would. Baskets then give few distinct links
+    between products, and :func:`connected_components` follows these in rounds
+    that grow with the logarithm of the longest chain.
     """
-    spark = carts.sparkSession
-    scratch = ScratchTables(spark, "components")
-    inc = scratch.put(basket_items(carts), "incidence")
-    labels = scratch.put(inc.select("produto_id").distinct().withColumn("label", F.col("produto_id")), "labels-0")
-    # Partitioned once by product and once by basket and kept, so rounds
-    # shuffle only labels, never the incidence.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    by_product = inc.repartition(parts, "produto_id").persist(StorageLevel.MEMORY_AND_DISK)
-    by_basket = inc.repartition(parts, "cart_id").persist(StorageLevel.MEMORY_AND_DISK)
-    by_product.count()
-    by_basket.count()
-    for i in count(1):
-        basket_min = by_product.join(labels, "produto_id").groupBy("cart_id").agg(F.min("label").alias("_m"))
-        proposed = by_basket.join(basket_min, "cart_id").groupBy("produto_id").agg(F.min("_m").alias("_m"))
-        new_labels = scratch.put(labels.join(proposed, "produto_id", "left").select(
-            "produto_id", F.least("label", F.coalesce("_m", "label")).alias("label"),
-            (F.coalesce(F.col("_m"), F.col("label")) < F.col("label")).alias("_changed"),
-        ), f"labels-{i}")
-        scratch.drop(f"labels-{i - 1}")
-        labels = new_labels.select("produto_id", "label")
-        if new_labels.where("_changed").limit(1).count() == 0:
-            break
-    by_product.unpersist()
-    by_basket.unpersist()
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    result = labels.join(sizes, "label").select("produto_id", F.col("label").alias("component"), "component_size")
-    return scratch.put(result, "components")
+    scratch = ScratchTables(carts.sparkSession, "components")
+    items = scratch.put(basket_items(carts), "items")
+    smallest = items.groupBy("cart_id").agg(F.min("produto_id").alias("a"))
+    links = items.join(smallest, "cart_id").select("a", F.col("produto_id").alias("b"))
+    found = scratch.put(connected_components(links, scratch, "links"), "found")
+    # A product that no basket holds with another is alone.
+    products = items.select("produto_id").distinct().join(found, F.col("produto_id") == F.col("id"), "left").select(
+        "produto_id", F.coalesce("component", "produto_id").alias("component"))
+    sizes = products.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return products.join(sizes, "component").select("produto_id", "component", "component_size")
 
 
 def copurchase_product_rank(carts: DataFrame, damping: float = 0.85, tol: float = 1e-10,

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from shopstar.functions.calendar import DAY_LABELS, month_key
 from shopstar.functions.money import mean_money, money_sum, ratio_pct
 from shopstar.operators.model import with_calendar
+from shopstar.operators.ranking import rows_strictly_before
 from shopstar.schemas import MONEY
+from shopstar.session import ScratchTables
 
 
 def monthly_revenue(fact: DataFrame) -> DataFrame:
@@ -66,13 +68,22 @@ def category_share(fact: DataFrame, products_dim: DataFrame) -> DataFrame:
 
 
 def product_rank_in_category(fact: DataFrame, products_dim: DataFrame) -> DataFrame:
-    """Every sold product ranked by net revenue within its category (gaps after ties)."""
-    per_product = _joined_products(fact, products_dim).groupBy("produto_id", "categoria", "titulo").agg(
+    """Every sold product ranked by net revenue within its category (gaps after ties).
+
+    A category may hold a large share of all products, so ranks are counted in
+    parts of it rather than in one window over the whole.
+    """
+    revenue = _joined_products(fact, products_dim).groupBy("produto_id", "categoria", "titulo").agg(
         money_sum(F.col("_net")).alias("faturamento")
     )
-    w = Window.partitionBy("categoria").orderBy(F.desc_nulls_last("faturamento"))
-    return per_product.select(
-        "categoria", "titulo", "faturamento", F.rank().over(w).cast("int").alias("posicao")
+    # Largest first, products without an amount last.
+    order = F.struct(F.col("faturamento").isNull().alias("missing"), (-F.col("faturamento")).alias("amount"))
+    per_product = ScratchTables(fact.sparkSession, "category-rank").put(revenue.withColumn("_order", order), "products")
+    ranks = rows_strictly_before(per_product, "_order", within="categoria").select(
+        F.col("categoria").alias("_category"), F.col("_order").alias("_place"), "before")
+    same = F.col("categoria").eqNullSafe(F.col("_category")) & (F.col("_order") == F.col("_place"))
+    return per_product.join(ranks, same).select(
+        "categoria", "titulo", "faturamento", (F.col("before") + 1).cast("int").alias("posicao")
     ).orderBy("categoria", "posicao")
 
 

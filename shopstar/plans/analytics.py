@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.operators import approx, baskets, learning, reports, scores
+from shopstar.operators import approx, baskets, learning, recommend, reports, scores
 from shopstar.operators.flatten import flatten_reviews
 from shopstar.plans.inputs import fact, lines
 from shopstar.session import ScratchTables
@@ -73,8 +73,8 @@ def review_low_rating_classifier(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Ten product suggestions per shopper learned from all carts."""
-    return learning.product_recommendations(lines(spark, data_dir), k=k)
+    """Ten catalogue products that each shopper has not bought yet, from what is bought often and together."""
+    return recommend.product_recommendations(read_carts(spark, data_dir), read_products(spark, data_dir), k=k)
 
 
 def monthly_revenue_forecast(spark: SparkSession, data_dir: str, horizon: int = 3) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shopstar.operators import reports
 from shopstar.plans import analytics
 from shopstar.plans.inputs import fact, lines
+from shopstar.sources.tables import read_carts, read_products
 from tests.conftest import sf_dir
 
 
@@ -122,6 +123,21 @@ def test_components_brute_force(spark):
     assert got == expected
 
 
+def test_long_chain_of_baskets_is_one_component(spark, monkeypatch):
+    from shopstar.operators.baskets import copurchase_components
+    from shopstar.schemas import CARTS
+    from shopstar.session import ScratchTables
+
+    # Each basket shares one product with the next; ids are scattered along the chain.
+    ids = [int(i) for i in np.random.default_rng(2).permutation(400)]
+    rows = [{"id": i, "products": [{"id": ids[i]}, {"id": ids[i + 1]}]} for i in range(399)] + [{"id": 999, "products": [{"id": 1000}]}]
+    rounds, put = [], ScratchTables.put
+    monkeypatch.setattr(ScratchTables, "put", lambda self, df, name: rounds.append(name) or put(self, df, name))
+    out = {r.produto_id: (r.component, r.component_size) for r in copurchase_components(spark.createDataFrame(rows, CARTS)).collect()}
+    assert out == dict.fromkeys(range(400), (0, 400)) | {1000: (1000, 1)}
+    assert sum(name.startswith("links-") for name in rounds) <= 12
+
+
 def test_product_rank_brute_force(spark):
     data = sf_dir("sf0.001")
     bask = list(_baskets(data).values())
@@ -184,19 +200,47 @@ def test_review_holdout_rows(spark):
 
 
 def test_recommendations_on_held_out_carts(spark):
-    from shopstar.operators import learning
+    from shopstar.operators.recommend import product_recommendations
 
     data = sf_dir("sf0.01")
-    known = lines(spark, data).where("cliente_id is not null and produto_id is not null")
-    held = F.abs(F.xxhash64("pedido_id")) % 5 == 1
-    train, test = known.where(~held), known.where(held)
-    recs = learning.product_recommendations(train, k=10).select(F.col("user_id").alias("u"), F.col("produto_id").alias("p"))
-    truth = test.select(F.col("cliente_id").alias("u"), F.col("produto_id").alias("p")).distinct()
-    popular = train.groupBy(F.col("produto_id").alias("p")).count().orderBy(F.desc("count"), "p").limit(10).select("p")
-    als_hits = truth.join(recs, ["u", "p"]).select("u").distinct().count()
-    pop_hits = truth.join(popular, "p").select("u").distinct().count()
-    # Hit users: held-out shoppers with at least one of their held-out products recommended.
-    assert als_hits >= 0.9 * pop_hits
+    carts, products = read_carts(spark, data), read_products(spark, data)
+    held = F.abs(F.xxhash64("id")) % 5 == 1
+    bought = lambda part: {(r.userId, r.p) for r in part.where("userId is not null").select("userId", F.explode("products.id").alias("p")).distinct().collect() if r.p}
+    train, test = bought(carts.where(~held)), bought(carts.where(held))
+    recs = product_recommendations(carts.where(~held), products).toPandas()
+    catalogue = {r.id for r in products.select("id").collect()}
+    suggested = set(zip(recs["user_id"], recs["produto_id"]))
+    assert not suggested & train and {p for _, p in suggested} <= catalogue and len(suggested) == len(recs)
+    assert (recs.groupby("user_id")["posicao"].agg(["min", "max"]) == [1, 10]).all(axis=None) and set(recs["user_id"]) == {u for u, _ in train}
+    # Shoppers who later bought something suggested, against the best sellers that each had not bought.
+    times = train_counts(carts.where(~held))
+    best = [p for p in sorted(times, key=lambda p: (-times[p], p)) if p in catalogue]
+    of = {}
+    for u, p in train:
+        of.setdefault(u, set()).add(p)
+    popular = {(u, p) for u, own in of.items() for p in [p for p in best if p not in own][:10]}
+    assert len({u for u, _ in suggested & test}) >= 0.97 * len({u for u, _ in popular & test})
+
+
+def train_counts(carts):
+    return {r.p: r.n for r in carts.select("id", F.explode("products.id").alias("p")).distinct().groupBy("p").agg(F.count("*").alias("n")).collect() if r.p}
+
+
+def test_recommendations_by_hand(spark):
+    from shopstar.operators.recommend import product_recommendations
+    from shopstar.schemas import CARTS, PRODUCTS
+
+    cart = lambda i, user, items: {"id": i, "userId": user, "products": [{"id": p} for p in items]}
+    # 1 is popular; 2 and 3 go together; 9 isn't in the catalogue; shopper 7 has bought nearly everything.
+    rows = [cart(i, 100 + i, [1]) for i in range(5)] + [cart(10 + i, 200 + i, [2, 3, 9]) for i in range(4)]
+    rows += [cart(20, 5, [2]), cart(21, 6, [None]), cart(22, None, [1, 2]), cart(23, 7, [1, 2, 3])]
+    products = spark.createDataFrame([{"id": p} for p in (1, 2, 3, 4)], PRODUCTS)
+    out = product_recommendations(spark.createDataFrame(rows, CARTS), products, k=2, affinity=10.0).collect()
+    found = {}
+    for r in sorted(out, key=lambda r: (r.user_id, r.posicao)):
+        found.setdefault(r.user_id, []).append((r.produto_id, r.because))
+    assert found[5] == [(3, 2), (1, None)] and found[100] == [(2, None), (3, None)]
+    assert found[200] == [(1, None)] and 7 not in found and 6 not in found
 
 
 def test_segments_separate(spark):

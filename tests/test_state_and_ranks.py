@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from shopstar.operators.ranking import dense_index, rows_strictly_before
@@ -55,3 +56,12 @@ def test_state_store_merges_and_compacts(spark, scratch_dir):
         assert {r["pedido_id"] for r in store.fact().collect()} == set(range(1, 9)) - set(doomed)
         assert store.state().where(F.col("op") == "delete").count() == len(doomed)
     assert store.generation() > 1
+
+
+def test_ranks_within_a_large_group(spark):
+    rng = np.random.default_rng(6)
+    # Two thirds of the rows are in one group; null is a group of its own.
+    rows = [(g, int(v)) for g, v in zip(rng.choice(["a", "a", "a", "a", "b", None], 2000), rng.integers(0, 300, 2000))] + [("a", None)]
+    df = spark.createDataFrame(rows, "g string, v long")
+    out = {(r.g, r.v): r.before for r in rows_strictly_before(df, "v", descending=True, within="g").collect()}
+    assert out == {(g, v): sum(h == g and w is not None and w > v for h, w in rows) for g, v in set(rows) if v is not None}
