@@ -16,4 +16,4 @@ Subpackages:
     streaming  Structured Streaming jobs over the cart change feed
 """
 
-__version__ = "0.1.1"
+__version__ = "0.2.0"

@@ -20,9 +20,11 @@ def record_fingerprint(df: DataFrame) -> F.Column:
     """A 128-bit fingerprint of the whole record: MD5 of its JSON text, nulls written out.
 
     Spark's own hashes skip nulls, so they can't tell which of two fields is
-    null, or a null from an empty list.
+    null, or a null from an empty list. Times are written to the microsecond.
     """
-    return F.unhex(F.md5(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})))
+    micros = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    options = {"ignoreNullFields": "false", "timestampFormat": f"{micros}XXX", "timestampNTZFormat": micros}
+    return F.unhex(F.md5(F.to_json(F.struct(*df.columns), options)))
 
 
 def count_invalid_quantity(lines: DataFrame) -> DataFrame:

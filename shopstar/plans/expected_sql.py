@@ -15,7 +15,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 FEED_QUERIES = {
     "late_events_report", "cart_version_changes", "deleted_carts_report", "feed_landing_delay_profile",
-    "apply_cart_feed", "shopper_sessions", "shopper_sessions_stream", "stream_feed_dedup", "stream_hourly_feed_counts",
+    "apply_cart_feed", "shopper_sessions", "cart_conversion", "shopper_sessions_stream", "stream_feed_dedup", "stream_hourly_feed_counts",
     "stream_invalid_line_counts", "stream_feed_to_fact", "stream_current_revenue_by_day", "refresh_star_incremental",
 }
 PRICE_QUERIES = {"product_price_history", "latest_product_prices", "cart_lines_with_price_in_force"}

@@ -8,9 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.operators import orders, returning
+from shopstar.operators import conversion, dashboard, orders, returning
+from shopstar.plans.inputs import customers_dim, products_dim
+from shopstar.plans.star import dataset_folder
 from shopstar.session import ScratchTables
-from shopstar.sources.tables import read_checkouts, read_users
+from shopstar.sources.tables import read_cart_feed, read_checkouts, read_users
 
 
 def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +40,15 @@ def customer_return_prediction(spark: SparkSession, data_dir: str,
             outcome = chances.join(came_back, "cliente_id", "left").withColumn("returned", F.coalesce("_back", F.lit(False)))
         parts.append(outcome.select(F.lit(day).alias("as_of"), "cliente_id", "probability", "returned"))
     return reduce(DataFrame.unionByName, parts)
+
+
+def cart_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which carts led to an order and which were abandoned, with the value left in them."""
+    return conversion.cart_conversion(read_cart_feed(spark, data_dir), read_checkouts(spark, data_dir))
+
+
+def dashboard_cube(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the table behind the sales dashboard, replacing an earlier one, and return it."""
+    out = f"{out_dir or dataset_folder(spark, data_dir, 'dashboard')}/dashboard_cube"
+    dashboard.dashboard_cube(read_checkouts(spark, data_dir), products_dim(spark, data_dir), customers_dim(spark, data_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstar.operators.feed import apply_cart_feed
+from shopstar.operators.model import fact_sales
 from shopstar.plans.star import dataset_folder
 from shopstar.schemas import CART_FEED
+from shopstar.session import path_exists
 from shopstar.sources.tables import read_cart_feed, read_carts, table_path
+from shopstar.streaming import cart_state, sessions
 from shopstar.streaming import feed_jobs as fj
-from shopstar.streaming import sessions
-from shopstar.streaming.cart_state import DATE_FROM_EVENT, DATE_SEEDED, CartStateStore
 
 
 def _folders(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
@@ -56,45 +58,39 @@ def shopper_sessions_stream(spark: SparkSession, data_dir: str, max_files_per_tr
     return sessions.sessions(spark, f"{out}/pieces")
 
 
-def _feed_state_store(spark: SparkSession, data_dir: str, job: str,
-                      max_files_per_trigger: int | None) -> CartStateStore:
+def _applied_feed(spark: SparkSession, data_dir: str, job: str, max_files_per_trigger: int | None) -> DataFrame:
     out, ckpt = _folders(spark, data_dir, job)
-    store = CartStateStore(spark, f"{out}/store", date_mode=DATE_FROM_EVENT)
     stream = fj.feed_stream(spark, table_path(data_dir, "cart_feed"), max_files_per_trigger)
-    fj.cart_state_stream(stream, store, ckpt)
-    store.compact()
-    return store
+    fj.cart_state_stream(stream, f"{out}/events", ckpt)
+    return cart_state.applied_events(spark, f"{out}/events")
 
 
 def stream_feed_to_fact(spark: SparkSession, data_dir: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Fact lines of the current state of every cart the feed touches, kept by a stream."""
-    return _feed_state_store(spark, data_dir, "stream_feed_to_fact", max_files_per_trigger).fact()
+    return cart_state.fact_lines(_applied_feed(spark, data_dir, "stream_feed_to_fact", max_files_per_trigger))
 
 
 def stream_current_revenue_by_day(spark: SparkSession, data_dir: str,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Carts and net revenue per day of the winning event, kept by a stream."""
-    store = _feed_state_store(spark, data_dir, "stream_current_revenue_by_day", max_files_per_trigger)
-    return store.daily()
+    return cart_state.revenue_by_day(_applied_feed(spark, data_dir, "stream_current_revenue_by_day", max_files_per_trigger))
 
 
 def refresh_star_incremental(spark: SparkSession, data_dir: str, out_dir: str | None = None, up_to=None) -> DataFrame:
     """Apply the feed events landed since the last run to the star's fact table.
 
-    The first run builds the cart state from the snapshot. Each run applies
-    the events with ``landed_at`` from the saved landing mark on (up to
-    ``up_to`` when given, else everything landed), writing only the carts they
-    change, then saves the new mark. A run interrupted before saving its mark
-    is simply applied again.
+    Each run takes the events with ``landed_at`` from the saved landing mark on
+    (up to ``up_to`` when given, else everything landed), writes only the carts
+    they change, then saves the new mark. A run interrupted before saving its
+    mark is simply applied again. Carts that no event has touched are read from
+    the snapshot.
     """
     out_dir = out_dir or dataset_folder(spark, data_dir, "refresh_star")
-    store = CartStateStore(spark, f"{out_dir}/store", date_mode=DATE_SEEDED)
-    if not store.generation():
-        store.initialise(read_carts(spark, data_dir))
+    table = f"{out_dir}/events"
     # Marks are added, never replaced, so a stop can't lose the last one.
     marks, mark = f"{out_dir}/landing_marks", None
-    if _exists(spark, marks):
+    if path_exists(spark, marks):
         mark = spark.read.schema("landed_at timestamp_ntz").parquet(marks).agg(F.max("landed_at")).first()[0]
     feed = read_cart_feed(spark, data_dir)
     if mark is not None:
@@ -103,14 +99,6 @@ def refresh_star_incremental(spark: SparkSession, data_dir: str, out_dir: str |
         feed = feed.where(F.col("landed_at") <= F.lit(up_to))
     high = feed.agg(F.max("landed_at").alias("landed_at")).first()["landed_at"]
     if high is not None:
-        store.apply(feed.where(F.col("landed_at") <= F.lit(high)))
+        cart_state.apply_events(feed.where(F.col("landed_at") <= F.lit(high)), table)
         spark.createDataFrame([(high,)], "landed_at timestamp_ntz").write.mode("append").parquet(marks)
-    store.compact()
-    return store.fact()
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(conf).exists(p))
+    return fact_sales(apply_cart_feed(read_carts(spark, data_dir), cart_state.applied_events(spark, table)))

@@ -1,15 +1,8 @@
-"""A rerun-safe store of the current state of every cart.
+"""The current state of carts, kept as a plain table of the feed events applied so far.
 
-Batches of feed events are only ever appended: each adds the winning event of
-the carts it changes. Readers take the latest event per cart, so a batch that
-is applied twice, or was cut off while being written and is applied again,
-leaves the same state.
-
-The store is a row of generations, folders ``1``, ``2`` and so on, each with a
-``base`` (a full state) and the ``changes`` since. A new generation counts only
-once its base is complete and its name stands in the ``ready`` folder. Older
-generations stay, since queries may still read them; delete them when no query
-does. One job at a time may write to a store.
+Each batch of events appends the winning event of every cart it changes, and
+readers take the latest by cart. So a batch that is applied twice, or was cut
+off while being written and is applied again, leaves the same state.
 """
 
 from __future__ import annotations
@@ -18,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopstar.functions.calendar import DEFAULT_END_DATE, DEFAULT_SEED, order_date
 from shopstar.functions.money import line_amounts
 from shopstar.operators.feed import winning_events
 from shopstar.operators.flatten import explode_lines
 from shopstar.operators.quality import cart_net_value
 from shopstar.schemas import CART_LINE
+from shopstar.session import path_exists
 
-STATE_SCHEMA = T.StructType([
+APPLIED = T.StructType([
     T.StructField("cart_id", T.LongType()),
     T.StructField("event_time", T.TimestampNTZType()),
     T.StructField("event_id", T.LongType()),
@@ -34,96 +27,34 @@ STATE_SCHEMA = T.StructType([
     T.StructField("products", T.ArrayType(CART_LINE)),
 ])
 
-DATE_FROM_EVENT = "event"  # fact date = date of the winning event time
-DATE_SEEDED = "seeded"  # fact date = seeded order date of the cart id
-
-
-class CartStateStore:
-    """Current cart states, with their fact lines and revenue by day."""
-
-    def __init__(self, spark: SparkSession, root: str, date_mode: str = DATE_FROM_EVENT,
-                 seed: int = DEFAULT_SEED, end_date: str = DEFAULT_END_DATE):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.date_mode = date_mode
-        self.seed = seed
-        self.end_date = end_date
-
-    # Reading --------------------------------------------------------------
-
-    def generation(self) -> int:
-        """The newest complete generation; 0 as long as there is no base."""
-        fs, ready = self._at("ready")
-        return max((int(entry.getPath().getName()) for entry in fs.listStatus(ready)), default=0) if fs.exists(ready) else 0
-
-    def state(self) -> DataFrame:
-        """The winning event of each cart, or its snapshot records where the feed never touched it."""
-        now = self.generation()
-        base, changes = self._read(f"{now}/base"), self._read(f"{now}/changes")
-        untouched = base.where("event_id is null").join(changes.select("cart_id").distinct(), "cart_id", "left_anti")
-        events = base.where("event_id is not null").unionByName(changes)
-        return untouched.unionByName(winning_events(events))
-
-    def fact(self) -> DataFrame:
-        """Fact lines of every cart that is not deleted."""
-        live = self.state().where("op != 'delete'")
-        lines = explode_lines(live, [F.col("cart_id").alias("pedido_id"), F.col("userId").alias("cliente_id"), "event_time"])
-        if self.date_mode == DATE_FROM_EVENT:
-            data_pedido = F.to_date("event_time")
-        else:
-            data_pedido = order_date(F.col("pedido_id"), self.seed, self.end_date)
-        amounts = line_amounts(F.col("preco_unit"), F.col("quantidade"), F.col("desconto_pct"))
-        return lines.select(
-            "pedido_id", data_pedido.alias("data_pedido"), "cliente_id", "produto_id", "quantidade", "preco_unit",
-            "desconto_pct", *[c.alias(n) for n, c in amounts.items()],
-        )
-
-    def daily(self) -> DataFrame:
-        """Days of the winning event time of carts with an upsert state: carts and net revenue."""
-        return self.state().where("op = 'upsert'").select(
-            F.to_date("event_time").alias("dia"), cart_net_value(F.coalesce(F.col("products"), F.array())).alias("_net"),
-        ).groupBy("dia").agg(F.count(F.lit(1)).alias("carts"), F.sum("_net").cast("decimal(18,2)").alias("faturamento"))
 
-    def _at(self, name: str) -> tuple:
-        """The file system and path of a folder of this store."""
-        sc = self.spark.sparkContext
-        path = sc._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
-        return path.getFileSystem(sc._jsc.hadoopConfiguration()), path
+def apply_events(events: DataFrame, table: str) -> None:
+    """Add a batch of feed events (duplicates and late events allowed) to the table at ``table``."""
+    winners = winning_events(events.select(*APPLIED.fieldNames()))
+    winners.select(*APPLIED.fieldNames()).write.mode("append").parquet(table)
 
-    def _read(self, name: str) -> DataFrame:
-        fs, path = self._at(name)
-        if not fs.exists(path):
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.root}/{name}")
 
-    # Writing --------------------------------------------------------------
+def applied_events(spark: SparkSession, table: str) -> DataFrame:
+    """All events applied so far, among them the latest of every cart changed; none before the first batch."""
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], APPLIED)
+    return spark.read.schema(APPLIED).parquet(table)
 
-    def initialise(self, snapshot_carts: DataFrame) -> None:
-        """Start from a cart snapshot: distinct records, no events."""
-        self._start(snapshot_carts.dropDuplicates().select(
-            F.col("id").alias("cart_id"), F.lit(None).cast("timestamp_ntz").alias("event_time"),
-            F.lit(None).cast("bigint").alias("event_id"), F.lit("snapshot").alias("op"), "userId", "products"))
 
-    def apply(self, events: DataFrame) -> None:
-        """Merge a batch of feed events (duplicates and late events allowed)."""
-        winners = winning_events(events.select("event_id", "cart_id", "op", "event_time", "userId", "products"))
-        winners.select(*STATE_SCHEMA.fieldNames()).write.mode("append").parquet(f"{self.root}/{self.generation()}/changes")
+def _live(events: DataFrame) -> DataFrame:
+    return winning_events(events).where("op = 'upsert'")
 
-    def compact(self) -> None:
-        """Start a generation from the current state once the changes outweigh their base.
 
-        Each time the state has about doubled, so a cart is rewritten seldom.
-        """
-        now = self.generation()
-        if self._size(f"{now}/changes") > self._size(f"{now}/base"):
-            self._start(self.state())
+def fact_lines(events: DataFrame) -> DataFrame:
+    """Fact lines of every cart whose latest event is an upsert, dated by that event."""
+    lines = explode_lines(_live(events), [F.col("cart_id").alias("pedido_id"), F.to_date("event_time").alias("data_pedido"), F.col("userId").alias("cliente_id")])
+    amounts = line_amounts(F.col("preco_unit"), F.col("quantidade"), F.col("desconto_pct"))
+    return lines.select("pedido_id", "data_pedido", "cliente_id", "produto_id", "quantidade", "preco_unit", "desconto_pct",
+                        *[c.alias(n) for n, c in amounts.items()])
 
-    def _start(self, state: DataFrame) -> None:
-        following = self.generation() + 1
-        state.select(*STATE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/{following}/base")
-        fs, ready = self._at(f"ready/{following}")
-        fs.mkdirs(ready)
 
-    def _size(self, name: str) -> int:
-        fs, path = self._at(name)
-        return fs.getContentSummary(path).getLength() if fs.exists(path) else 0
+def revenue_by_day(events: DataFrame) -> DataFrame:
+    """Carts and net revenue by day of the latest event, over carts for which that is an upsert."""
+    return _live(events).select(
+        F.to_date("event_time").alias("dia"), cart_net_value(F.coalesce(F.col("products"), F.array())).alias("_net"),
+    ).groupBy("dia").agg(F.count(F.lit(1)).alias("carts"), F.sum("_net").cast("decimal(18,2)").alias("faturamento"))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopstar.schemas import CART_FEED
-from shopstar.streaming.cart_state import CartStateStore
+from shopstar.session import path_exists
+from shopstar.streaming.cart_state import apply_events
 
 LATE_LIMIT = "7 days"
 
@@ -65,17 +66,10 @@ def dedup_feed(stream: DataFrame, sink: str, checkpoint: str, available_now: boo
     return run_stream(deduped.writeStream.foreachBatch(batch_writer(sink)), checkpoint, available_now)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(conf).exists(p))
-
-
 def read_sink(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
     """All batch folders of a sink; empty (with ``schema``) before the first batch."""
     full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
-    if not _exists(spark, sink):
+    if not path_exists(spark, sink):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(sink)
 
@@ -179,10 +173,10 @@ def invalid_line_counts_result(spark: SparkSession, sink: str) -> DataFrame:
 
 # Current cart state: fact lines and revenue by day -----------------------
 
-def cart_state_stream(stream: DataFrame, store: CartStateStore, checkpoint: str, available_now: bool = True):
-    """Merge every batch of events into a :class:`CartStateStore`."""
+def cart_state_stream(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
+    """Apply every batch of events to the table of cart states."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.apply(batch)
+        apply_events(batch, table)
 
     return run_stream(stream.writeStream.foreachBatch(merge), checkpoint, available_now)

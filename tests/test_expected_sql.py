@@ -2,13 +2,13 @@
 
 import pytest
 
-from shopstar.plans import analytics, feed, quality, reports, reviews, star, streams
+from shopstar.plans import analytics, feed, orders, quality, reports, reviews, star, streams
 from shopstar.plans.expected_sql import available, expected_sql
 from tests.compare import assert_same
 from tests.conftest import sf_dir
 
 JOBS = {}
-for module in (reports, star, quality, feed, reviews, streams, analytics):
+for module in (reports, star, quality, feed, reviews, streams, analytics, orders):
     for name in dir(module):
         fn = getattr(module, name)
         if callable(fn) and getattr(fn, "__module__", "") == module.__name__:

@@ -1,14 +1,12 @@
-"""The distributed rank and the cart state store on hand-built rows."""
+"""The distributed rank and the table of cart states on hand-built rows."""
 
 import datetime as dt
 import random
 
 import numpy as np
-from pyspark.sql import functions as F
-
 from shopstar.operators.ranking import dense_index, rows_strictly_before
-from shopstar.schemas import CART_FEED, CARTS
-from shopstar.streaming.cart_state import DATE_SEEDED, CartStateStore
+from shopstar.schemas import CART_FEED
+from shopstar.streaming.cart_state import applied_events, apply_events, fact_lines, revenue_by_day
 
 
 def test_rows_strictly_before_with_ties_and_nulls(spark):
@@ -30,32 +28,17 @@ def test_dense_index(spark):
     assert got == {3: 0, 5: 1, 17: 2, 4000000029: 3}
 
 
-def _cart(i, user, price):
-    line = {"id": 1, "title": None, "price": price, "quantity": 1, "total": None, "discountPercentage": 0.0,
-            "discountedTotal": None}
-    return {"id": i, "userId": user, "products": [line], "total": None, "discountedTotal": None,
-            "totalProducts": None, "totalQuantity": None}
-
-
-def test_state_store_merges_and_compacts(spark, scratch_dir):
-    carts = spark.createDataFrame([_cart(i, 1, float(i)) for i in range(1, 9)], CARTS)
-    store = CartStateStore(spark, scratch_dir, date_mode=DATE_SEEDED)
-    assert store.fact().count() == store.daily().count() == 0
-    store.initialise(carts)
-    assert store.fact().count() == 8
-    t = dt.datetime(2025, 6, 1)
-    doomed = [2, 3, 5]
-    events = spark.createDataFrame(
-        [(100 + c, c, "delete", t, t, 1, None) for c in doomed]
-        + [(200 + c, c, "upsert", t - dt.timedelta(days=1), t, 1, None) for c in doomed],  # older: loses
-        CART_FEED,
-    )
-    for _ in range(4):  # applying the same batch again changes nothing
-        store.apply(events)
-        store.compact()
-        assert {r["pedido_id"] for r in store.fact().collect()} == set(range(1, 9)) - set(doomed)
-        assert store.state().where(F.col("op") == "delete").count() == len(doomed)
-    assert store.generation() > 1
+def test_applied_events_in_any_order(spark, tmp_path):
+    table, t = str(tmp_path / "events"), dt.datetime(2025, 6, 1)
+    assert applied_events(spark, table).count() == fact_lines(applied_events(spark, table)).count() == 0
+    line = {"id": 1, "price": 2.5, "quantity": 2, "discountPercentage": 0.0}
+    event = lambda i, cart, op, day: {"event_id": i, "cart_id": cart, "op": op, "event_time": t + dt.timedelta(days=day), "userId": 1, "products": [line]}
+    batches = [[event(1, 1, "upsert", 0), event(2, 2, "upsert", 1)], [event(3, 1, "delete", 2)], [event(4, 2, "upsert", 0), event(5, 3, "upsert", 1)]]
+    for rows in [*batches, batches[0]]:  # the last is applied twice
+        apply_events(spark.createDataFrame(rows, CART_FEED), table)
+    events = applied_events(spark, table)
+    assert {r.pedido_id for r in fact_lines(events).collect()} == {2, 3}
+    assert [(r.dia, r.carts, float(r.faturamento)) for r in revenue_by_day(events).collect()] == [(dt.date(2025, 6, 2), 2, 10.0)]
 
 
 def test_ranks_within_a_large_group(spark):

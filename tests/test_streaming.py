@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from shopstar.plans import streams
 from shopstar.plans.expected_sql import expected_sql
-from shopstar.streaming.cart_state import CartStateStore
+from shopstar.streaming import feed_jobs
 from tests.compare import assert_same
 from tests.conftest import sf_dir
 
@@ -74,15 +74,15 @@ class Stopped(Exception):
 def test_stream_recovers_from_a_stop_around_a_batch(spark, landing_dir, monkeypatch, written):
     for i, part in enumerate(_landing_parts(sf_dir("odd"), 3)):
         _land(landing_dir, part, f"part-{i}")
-    apply = CartStateStore.apply
+    apply = feed_jobs.apply_events
 
-    def stopped(self, events):
+    def stopped(events, table):
         if written:
-            apply(self, events)
+            apply(events, table)
         raise Stopped
 
     with monkeypatch.context() as patch:
-        patch.setattr(CartStateStore, "apply", stopped)
+        patch.setattr(feed_jobs, "apply_events", stopped)
         with pytest.raises(Exception, match="Stopped"):
             streams.stream_feed_to_fact(spark, landing_dir, max_files_per_trigger=1)
     result = streams.stream_feed_to_fact(spark, landing_dir, max_files_per_trigger=1)
@@ -110,7 +110,7 @@ def test_refresh_recovers_from_a_stop_around_every_write(spark, scratch_dir, mon
             except Stopped:
                 pass
         assert_same(streams.refresh_star_incremental(spark, data, out_dir=out), data, expected_sql("refresh_star_incremental"))
-    assert 3 <= stop < 19
+    assert stop == 2  # after the events and after their landing mark
 
 
 def test_write_fact_partitioned_reads_back_as_the_fact(spark, scratch_dir):

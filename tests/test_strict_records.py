@@ -1,5 +1,7 @@
 """Records that differ only in nulls, and landed bodies that are almost JSON."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ GOOD = '{"carts": [{"id": 7, "userId": null, "note": "x"}], "total": 1}'
 @pytest.mark.parametrize(("schema", "a", "b"), [
     ("id long, x double, y double", (1, 7.0, None), (1, None, 7.0)),
     ("id long, x array<long>", (1, None), (1, [])),
+    ("id long, x timestamp_ntz", (1, dt.datetime(2025, 1, 1)), (1, dt.datetime(2025, 1, 1, 0, 0, 0, 543))),
+    ("id long, x array<struct<p:timestamp>>", (1, [(dt.datetime(2025, 1, 1),)]), (1, [(dt.datetime(2025, 1, 1, 0, 0, 0, 1),)])),
     ("id long, x array<struct<p:long,q:long>>", (1, [(5, None)]), (1, [(None, 5)])),
 ])
 def test_nulls_tell_records_apart(spark, schema, a, b):
