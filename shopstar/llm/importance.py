@@ -161,7 +161,8 @@ def importance_ranks(docs: DataFrame, target: DataFrame, percent: int = PERCENT,
     scored = importance_weights(docs, target).select(
         "doc_id", "n_features", "weight", (F.col("weight") + F.floor(-1000 * F.log(-F.log(chance)))).alias("score"),
         (F.col("n_words") < MIN_WORDS).cast("long").alias("short"), F.lit(1).cast("long").alias("row"))
-    ranked = with_totals_before(scored, [F.desc("score"), F.asc("doc_id")], ["row"], "short", scratch, "ranked")
+    # Written first: ordering reads its rows twice, the texts' words are found once.
+    ranked = with_totals_before(scratch.put(scored, "scored"), [F.desc("score"), F.asc("doc_id")], ["row"], "short", scratch, "ranked")
     size = ranked.where("short = 0").count() * percent // 100
     return ranked.select("doc_id", "n_features", "weight", "score", F.when(
         (F.col("short") == 0) & (F.col("row_before") < size), F.col("row_before") + 1).alias("rank"))
