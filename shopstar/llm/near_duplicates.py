@@ -37,9 +37,9 @@ BANDS, ROWS = 32, 4
 #: Base of the register scale and rate of the exponential variables.
 BASE, RATE = 1.001, 20.0
 #: How far an estimate may lie below the threshold before a pair is dropped
-#: unconfirmed: over three standard deviations, from all registers and from
-#: those of the bands alone.
-SLACK, BAND_SLACK = 0.085, 0.13
+#: unconfirmed: over four standard deviations, from all registers and from those
+#: of the bands alone.
+SLACK, BAND_SLACK = 0.105, 0.15
 #: Pairs that one task confirms.
 TASK_PAIRS = 4_000
 #: Classes compared at once; a bucket beyond this size is split into blocks.
@@ -47,9 +47,10 @@ BLOCK = 256
 #: Ids up to this number (8 bytes each) are broadcast to pick out their texts.
 BROADCAST_IDS = 1_000_000
 
-_WORDS_KEPT = 2_000_000
+#: Word hashes that a task keeps: some 110 MB.
+_WORDS_KEPT = 800_000
 #: Texts and sets that a task keeps while it confirms pairs, in bytes.
-_SETS_KEPT = 64 << 20
+_SETS_KEPT = 16 << 20
 
 
 class Shingler:
@@ -176,9 +177,9 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> D
 
 
 def _bucket_members(classes: DataFrame) -> DataFrame:
-    """Each class once per band, with its bucket: the band's registers."""
+    """Each class once per band, with its bucket: a hash of the band's registers."""
     return classes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1)))).select(
-        *(c for c in classes.columns if c not in ("n", "regs")), "band", F.expr(f"substring(regs, band * {2 * ROWS} + 1, {2 * ROWS})").alias("bucket"))
+        *(c for c in classes.columns if c not in ("n", "regs")), "band", F.expr(f"xxhash64(substring(regs, band * {2 * ROWS} + 1, {2 * ROWS}))").alias("bucket"))
 
 
 def _across_components(classes: DataFrame, labels: DataFrame, least: float, likeliest: bool, scratch: ScratchTables, name: str) -> DataFrame:
@@ -186,7 +187,7 @@ def _across_components(classes: DataFrame, labels: DataFrame, least: float, like
 
     In each bucket the classes outside its largest component are compared with
     all others, block by block. A pair counts in the first band it shares.
-    With ``likeliest`` each class gives only its best pair of a block. Only the
+    With ``likeliest`` each class gives only its best pair. Only the
     registers of the bands travel to the blocks, once per band; all registers
     then judge the pairs that these leave.
     """
@@ -226,19 +227,20 @@ def _across_components(classes: DataFrame, labels: DataFrame, least: float, like
                 cut = slice(k * ROWS, (k + 1) * ROWS)
                 first[(a_regs[i, cut] == b_regs[j, cut]).all(axis=1)] = k
             i, j = i[first == band], j[first == band]
-        return np.stack([a[i], b[j]])
+        return np.stack([a[i], b[j], same[i, j], np.full(len(i), band)])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.empty((2, 0), np.int64)]
+            found = [np.empty((4, 0), np.int64)]
             for band, left, right in zip(*batch.columns, strict=True):
                 found.append(pairs_of(band.as_py(), left.values, right.values))
-            ends = np.concatenate(found, axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(ends[0]), pa.array(ends[1])], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([*map(pa.array, np.concatenate(found, axis=1))], ["a", "b", "same", "band"])
 
     pairs = outside.drop("block").join(blocks.drop("block"), ["band", "bucket"]).select("band", "outside", "all").mapInArrow(
-        compare, "a long, b long")
-    return _estimated(pairs.distinct() if likeliest else pairs, classes).where(f"estimate >= {least}").select("a", "b")
+        compare, "a long, b long, same long, band long")
+    if likeliest:
+        pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("same", "b")).alias("b"))
+    return _estimated(pairs.select("a", "b"), classes).where(f"estimate >= {least}").select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -263,10 +265,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     members = _bucket_members(classes)
     leaders = scratch.put(
         members.groupBy("band", "bucket").agg(F.min("id").alias("a"), F.count("*").alias("size")).where("size > 1").drop("size"), "leaders")
-    to_leader = members.select("band", "bucket", F.col("id").alias("b")).join(leaders, ["band", "bucket"]).where("a != b").select("a", "b").distinct()
+    to_leader = members.select("band", "bucket", F.col("id").alias("b")).join(leaders, ["band", "bucket"]).where("a != b")
+    # The leader with which a class shares most buckets.
+    nearest = to_leader.groupBy("a", "b").agg(F.count("*").alias("shared")).groupBy("b").agg(F.max_by("a", F.struct("shared", -F.col("a"))).alias("a"))
     least = percent / 100 - SLACK
-    best = _estimated(to_leader, classes).where(f"estimate >= {least}").groupBy("b").agg(F.max(F.struct("estimate", -F.col("a"))).alias("best"))
-    pairs = scratch.put(best.select((-F.col("best.col2")).alias("a"), "b"), "to-leader")
+    pairs = scratch.put(_estimated(nearest, classes).where(f"estimate >= {least}").select("a", "b"), "to-leader")
     links = scratch.put(_confirmed(pairs, docs, width, percent), "links")
     labels = scratch.put(connected_components(links, scratch, "first"), "labels")
 
