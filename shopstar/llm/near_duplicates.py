@@ -179,19 +179,20 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> D
 def _bucket_members(classes: DataFrame) -> DataFrame:
     """Each class once per band, with its bucket: a hash of the band's registers."""
     return classes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1)))).select(
-        *(c for c in classes.columns if c not in ("n", "regs")), "band", F.expr(f"xxhash64(substring(regs, band * {2 * ROWS} + 1, {2 * ROWS}))").alias("bucket"))
+        "id", "band", F.expr(f"xxhash64(substring(regs, band * {2 * ROWS} + 1, {2 * ROWS}))").alias("bucket"))
 
 
-def _across_components(classes: DataFrame, labels: DataFrame, least: float, likeliest: bool, scratch: ScratchTables, name: str) -> DataFrame:
+def _across_components(classes: DataFrame, shared: DataFrame, labels: DataFrame, least: float, likeliest: bool, scratch: ScratchTables, name: str) -> DataFrame:
     """Pairs of a bucket in different components whose estimate is ``least`` or more.
 
-    In each bucket the classes outside its largest component are compared with
+    ``shared`` has the members (``id``) of every bucket (``band``, ``bucket``)
+    that holds several classes. In each bucket the classes outside its largest component are compared with
     all others, block by block. A pair counts in the first band it shares.
     With ``likeliest`` each class gives only its best pair. Only the
     registers of the bands travel to the blocks, once per band; all registers
     then judge the pairs that these leave.
     """
-    members = _bucket_members(classes.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")))
+    members = shared.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     groups = members.groupBy("band", "bucket", "component").agg(F.count("*").alias("size"))
     mixed = groups.groupBy("band", "bucket").agg(
         F.count("*").alias("groups"), F.sum("size").alias("size"),
@@ -240,7 +241,9 @@ def _across_components(classes: DataFrame, labels: DataFrame, least: float, like
         compare, "a long, b long, same long, band long")
     if likeliest:
         pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("same", "b")).alias("b"))
-    return _estimated(pairs.select("a", "b"), classes).where(f"estimate >= {least}").select("a", "b")
+    # Written, so that its real size decides whether all registers need a shuffle to meet it.
+    pairs = scratch.put(pairs.select("a", "b"), f"candidates-{name}")
+    return _estimated(pairs, classes).where(f"estimate >= {least}").select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -264,17 +267,21 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     members = _bucket_members(classes)
     leaders = scratch.put(
-        members.groupBy("band", "bucket").agg(F.min("id").alias("a"), F.count("*").alias("size")).where("size > 1").drop("size"), "leaders")
-    to_leader = members.select("band", "bucket", F.col("id").alias("b")).join(leaders, ["band", "bucket"]).where("a != b")
+        members.groupBy("band", "bucket").agg(F.min("id").alias("leader"), F.count("*").alias("size")).where("size > 1").drop("size"), "leaders")
+    # Most buckets hold one class; only the others are looked at again.
+    shared = scratch.put(members.join(leaders, ["band", "bucket"]), "shared")
     # The leader with which a class shares most buckets.
-    nearest = to_leader.groupBy("a", "b").agg(F.count("*").alias("shared")).groupBy("b").agg(F.max_by("a", F.struct("shared", -F.col("a"))).alias("a"))
+    to_leader = shared.where("id != leader").groupBy("id", "leader").agg(F.count("*").alias("times"))
+    nearest = scratch.put(
+        to_leader.groupBy(F.col("id").alias("b")).agg(F.max_by("leader", F.struct("times", -F.col("leader"))).alias("a")), "nearest")
+    shared = shared.drop("leader")
     least = percent / 100 - SLACK
     pairs = scratch.put(_estimated(nearest, classes).where(f"estimate >= {least}").select("a", "b"), "to-leader")
     links = scratch.put(_confirmed(pairs, docs, width, percent), "links")
     labels = scratch.put(connected_components(links, scratch, "first"), "labels")
 
     for name, likeliest in (("likeliest", True), ("all", False)):
-        pairs = scratch.put(_across_components(classes, labels, least, likeliest, scratch, name), f"across-{name}")
+        pairs = scratch.put(_across_components(classes, shared, labels, least, likeliest, scratch, name), f"across-{name}")
         more = scratch.put(_confirmed(pairs, docs, width, percent), f"links-{name}")
         if more.isEmpty():
             continue
