@@ -18,7 +18,7 @@ FEED_QUERIES = {
     "apply_cart_feed", "shopper_sessions", "cart_conversion", "shopper_sessions_stream", "stream_feed_dedup", "stream_hourly_feed_counts",
     "stream_invalid_line_counts", "stream_feed_to_fact", "stream_current_revenue_by_day", "refresh_star_incremental",
 }
-PRICE_QUERIES = {"product_price_history", "latest_product_prices", "cart_lines_with_price_in_force"}
+PRICE_QUERIES = {"product_price_history", "latest_product_prices", "cart_lines_with_price_in_force", "stock_run_outs"}
 PRELUDES = ("star_views", "feed_views", "price_views")
 
 
