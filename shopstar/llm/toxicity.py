@@ -31,7 +31,7 @@ QUOTES = "\"'“”„‘’‚«»‹›"
 #: all that use it.
 MIN_DOCUMENTS, MAX_CLEAN_SHARE = 4, 0.1
 #: A term's weight allows for so many other documents not seen, so rare terms count less.
-DOUBT = 5
+DOUBT = 2
 #: A stem has so many letters, begins so many terms, and others are at most this
 #: share of its contexts.
 MIN_STEM, STEM_TERMS, MAX_CLEAN_STEM_SHARE = 4, 4, 0.3
@@ -41,11 +41,11 @@ ANY_ENDING = "*"
 MIN_FUZZY = 5
 #: Words on either side of a match that may hold its quotation marks.
 CONTEXT = 6
-QUOTED_WEIGHT, MISSPELLED_WEIGHT = 0.2, 0.8
+QUOTED_WEIGHT, MISSPELLED_WEIGHT = 0.2, 0.6
 #: The lexicon is learned from at most so many labelled documents.
 MAX_SAMPLE = 50_000
 #: In texts well beyond this length a match counts less, as more arise by chance.
-USUAL_CHARS = 600
+USUAL_CHARS = 150
 
 
 class Lexicon:
