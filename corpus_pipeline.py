@@ -1,7 +1,8 @@
 """Prepare a training corpus: filter, de-duplicate, decontaminate and tokenize documents.
 
 Each stage takes the documents that its predecessor kept and returns those it
-keeps, with the same columns; the last adds their token ids. :func:`run` writes
+keeps, with the same columns, whatever else the table holds; the last adds
+their token ids as ``token_ids``, in place of any column of that name. :func:`run` writes
 every stage's documents as Parquet, so a later stage never repeats an earlier one.
 """
 
@@ -17,13 +18,14 @@ from shopstar.llm.decontamination import contamination
 from shopstar.llm.near_duplicates import near_duplicate_groups
 from shopstar.llm.quality_rules import judge
 from shopstar.llm.repeated_passages import drop_repeated_passages
-from shopstar.llm.tables import read
+from shopstar.llm.tables import read, set_aside
 from shopstar.session import ScratchTables
 
 
 def keep_ordinary_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return judge(docs).where("rules.kept").select(*docs.columns)
+    docs, own = set_aside(docs, "text", "lang")
+    return judge(docs).where("rules.kept").select(*own)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,7 +36,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the passages that an earlier one holds; ``n_chars`` follows the text."""
-    cut = drop_repeated_passages(docs).select(*docs.columns)
+    docs, own = set_aside(docs, "doc_id", "text")
+    cut = drop_repeated_passages(docs).select(*own)
     return cut.withColumn("n_chars", F.length("text").cast(cut.schema["n_chars"].dataType)) if "n_chars" in cut.columns else cut
 
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.llm.tables import read
+from shopstar.llm.tables import read, unused_name
 from shopstar.session import ScratchTables
 
 #: A word is a run of anything but ASCII white space.
@@ -101,9 +101,8 @@ class References(NamedTuple):
 def language_references(docs: DataFrame) -> References:
     """Character-class and common-word shares of each language, over all documents.
 
-    Rows without text or ``lang`` add nothing. Words rarer than a tenth of
-    ``COMMON_SHARE`` within a batch are left out of that batch's counts, so a
-    common word's share is at most that much too low.
+    Rows without text or ``lang`` add nothing. Every word is counted, so the
+    shares don't depend on how rows are dealt to tasks.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _class_table()
@@ -117,27 +116,25 @@ def language_references(docs: DataFrame) -> References:
             for lang, counts in words.items():
                 total = counts.total()
                 rows.append((lang, "words", "", total))
-                rows += [(lang, "word", word, n) for word, n in counts.items() if n >= total * COMMON_SHARE / 10]
+                rows += [(lang, "word", word, n) for word, n in counts.items()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.string(), pa.string(), pa.string(), pa.int64()))]
                 if rows else [pa.array([], pa.string())] * 3 + [pa.array([], pa.int64())], ["lang", "kind", "key", "n"])
 
     known = docs.select("text", "lang").where("text is not null and lang is not null")
     counts = known.mapInArrow(count, "lang string, kind string, key string, n long").groupBy("lang", "kind", "key").agg(F.sum("n").alias("n"))
-    counts = counts.persist()
-    try:
-        sizes = counts.where("kind = 'words'").select("lang", F.col("n").alias("total"))
-        corpus = sizes.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
-        shares = counts.join(sizes.where("total > 0"), "lang").where(f"kind = 'class' or kind = 'word' and n >= total * {COMMON_SHARE}")
-        widespread = F.col("total") >= max(1, LANGUAGE_SHARE * corpus)
-        # At most 1,000 languages with 200 words and 8 classes each come to the driver.
-        rows = shares.where(widespread).collect()
-        histogram = lambda kind: F.map_from_entries(F.collect_list(F.when(F.col("kind") == kind, F.struct("key", F.col("n") / F.col("total")))))
-        rare = shares.where(~widespread).groupBy("lang").agg(F.struct(histogram("class").alias("classes"), histogram("word").alias("words")).alias("own"))
-        # Written, so that its real size decides how it is joined to the documents.
-        rare = ScratchTables(docs.sparkSession, "languages").put(rare, "rare")
-    finally:
-        counts.unpersist()
+    scratch = ScratchTables(docs.sparkSession, "languages")
+    counts = scratch.put(counts, "counts")
+    sizes = counts.where("kind = 'words'").select("lang", F.col("n").alias("total"))
+    corpus = sizes.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
+    shares = counts.join(sizes.where("total > 0"), "lang").where(f"kind = 'class' or kind = 'word' and n >= total * {COMMON_SHARE}")
+    widespread = F.col("total") >= max(1, LANGUAGE_SHARE * corpus)
+    # At most 1,000 languages with 200 words and 8 classes each come to the driver.
+    rows = shares.where(widespread).collect()
+    histogram = lambda kind: F.map_from_entries(F.collect_list(F.when(F.col("kind") == kind, F.struct("key", F.col("n") / F.col("total")))))
+    rare = shares.where(~widespread).groupBy("lang").agg(F.struct(histogram("class").alias("classes"), histogram("word").alias("words")).alias("own"))
+    # Written, so that its real size decides how it is joined to the documents.
+    rare = scratch.put(rare, "rare")
     references = []
     for lang in sorted({r.lang for r in rows}):
         classes = {r.key: r.n for r in rows if r.lang == lang and r.kind == "class"}
@@ -221,11 +218,12 @@ def judge(docs: DataFrame, references: References | None = None) -> DataFrame:
     A text fails the base rules with fewer than 50 words, or when over half
     of its words repeat in three-word windows. It is kept when it passes them
     and lies near its own or a widespread language. Null and empty texts fail. Repeated rows are
-    judged alike, and other columns stay as they are.
+    judged alike. Other columns stay as they are, but one named ``rules`` is replaced.
     """
     references = language_references(docs) if references is None else references
-    own = references.rare.select(F.col("lang").alias("_lang"), F.col("own").alias("_own"))
-    measured = docs.join(own, F.col("lang") == F.col("_lang"), "left").withColumn("rules", measure(references.widespread)("text", "_own")).drop("_lang", "_own")
+    lang, own = unused_name(docs, "_lang"), unused_name(docs, "_own")
+    rare = references.rare.select(F.col("lang").alias(lang), F.col("own").alias(own))
+    measured = docs.join(rare, F.col("lang") == F.col(lang), "left").withColumn("rules", measure(references.widespread)("text", own)).drop(lang, own)
     failed = F.expr("rules.n_words < 50 or 100 * rules.n_repeat_words > 50 * rules.n_words")
     ordinary = F.expr(f"rules.char_distance <= {MAX_CHAR_DISTANCE} and rules.word_distance <= {MAX_WORD_DISTANCE}")
     return measured.withColumn("rules", F.col("rules").withField("base_failed", failed).withField("kept", ~failed & ordinary))

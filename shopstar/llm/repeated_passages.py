@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.llm.tables import read
+from shopstar.llm.tables import read, unused_name
 from shopstar.session import ScratchTables
 
 #: A unit: text up to a line end, or up to punctuation and the white space after it.
@@ -66,7 +66,7 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     Earlier means a smaller ``doc_id``, then an earlier place in the text.
     Adds ``removed``, the ``start`` and ``end`` offsets (in characters of the
     original text) of what went; ``text`` holds the rest. Every row and column
-    stays: a document that only repeats others keeps an empty text, null texts
+    stays, except that a column named ``removed`` is replaced: a document that only repeats others keeps an empty text, null texts
     stay null, and rows with one ``doc_id`` count as one document with equal
     texts. Rows without ``doc_id`` stay whole.
     """
@@ -109,10 +109,11 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     rest = F.expr("""concat_ws('', transform(sequence(0, size(removed)), i -> substring(text,
         if(i = 0, 0, removed[i - 1].end) + 1,
         if(i = size(removed), length(text), removed[i].start) - if(i = 0, 0, removed[i - 1].end))))""")
-    marked = docs.withColumnRenamed("doc_id", "_id").join(
-        repeated.select(F.col("doc_id").alias("_id"), F.col("repeated").alias("_repeated")), "_id", "left").withColumnRenamed("_id", "doc_id")
-    return marked.withColumn("removed", spans("text", "_repeated")).withColumn(
-        "text", F.when(F.size("removed") > 0, rest).otherwise(F.col("text"))).select(*docs.columns, "removed")
+    others = docs.drop("removed")
+    name = unused_name(docs, "_repeated")
+    marked = others.join(repeated.withColumnRenamed("repeated", name), "doc_id", "left")
+    return marked.withColumn("removed", spans("text", name)).withColumn(
+        "text", F.when(F.size("removed") > 0, rest).otherwise(F.col("text"))).select(*others.columns, "removed")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
