@@ -101,8 +101,8 @@ class References(NamedTuple):
 def language_references(docs: DataFrame) -> References:
     """Character-class and common-word shares of each language, over all documents.
 
-    Rows without text or ``lang`` add nothing. Every word is counted, so the
-    shares don't depend on how rows are dealt to tasks.
+    Rows without text or ``lang`` add nothing. Common words are counted in
+    full, so their shares don't depend on how rows are dealt to tasks.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _class_table()
@@ -112,19 +112,25 @@ def language_references(docs: DataFrame) -> References:
             for text, lang in zip(*(batch.column(i).to_pylist() for i in (0, 1)), strict=True):
                 classes[lang] += _class_counts(text, table)
                 words[lang].update(map(_plain, WORD.findall(text)))
-            rows = [(lang, "class", name, int(n)) for lang, ns in classes.items() for name, n in zip(CLASSES, ns, strict=True)]
-            for lang, counts in words.items():
-                total = counts.total()
-                rows.append((lang, "words", "", total))
-                rows += [(lang, "word", word, n) for word, n in counts.items()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.string(), pa.string(), pa.string(), pa.int64()))]
-                if rows else [pa.array([], pa.string())] * 3 + [pa.array([], pa.int64())], ["lang", "kind", "key", "n"])
+            found: list[list] = [[], [], [], [], []]
+
+            def add(lang: str, kind: str, counts: dict[str, int], least: float) -> None:
+                for column, values in zip(found, ([lang] * len(counts), [kind] * len(counts), counts, counts.values(), (n >= least for n in counts.values())), strict=True):
+                    column.extend(values)
+
+            for lang, ns in classes.items():
+                total = words[lang].total()
+                add(lang, "class", dict(zip(CLASSES, ns.tolist(), strict=True)), 0)
+                add(lang, "words", {"": total}, 0)
+                add(lang, "word", words[lang], total * COMMON_SHARE)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, found, (pa.string(), pa.string(), pa.string(), pa.int64(), pa.bool_()))], ["lang", "kind", "key", "n", "common"])
 
     known = docs.select("text", "lang").where("text is not null and lang is not null")
-    counts = known.mapInArrow(count, "lang string, kind string, key string, n long").groupBy("lang", "kind", "key").agg(F.sum("n").alias("n"))
     scratch = ScratchTables(docs.sparkSession, "languages")
-    counts = scratch.put(counts, "counts")
+    parts = scratch.put(known.mapInArrow(count, "lang string, kind string, key string, n long, common boolean"), "parts")
+    # A word that is common in a language is common in some batch of it, so few words need their counts summed.
+    candidates = scratch.put(parts.where("common").select("lang", "kind", "key").distinct(), "candidates")
+    counts = scratch.put(parts.join(candidates, ["lang", "kind", "key"], "left_semi").groupBy("lang", "kind", "key").agg(F.sum("n").alias("n")), "counts")
     sizes = counts.where("kind = 'words'").select("lang", F.col("n").alias("total"))
     corpus = sizes.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
     shares = counts.join(sizes.where("total > 0"), "lang").where(f"kind = 'class' or kind = 'word' and n >= total * {COMMON_SHARE}")

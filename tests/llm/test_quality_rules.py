@@ -58,3 +58,15 @@ def test_texts_of_a_rare_language_are_kept(spark):
 
 def test_no_rows(spark):
     assert rules.judge(spark.createDataFrame([], "doc_id long, text string, lang string")).collect() == []
+
+
+def test_references_do_not_depend_on_batches(spark):
+    # Made-up texts; the common word of each is rare in most others.
+    rows = [(i, " ".join([f"Often{i % 10},"] * (i % 7) + [f"x{i}y{k}" for k in range(30)] + ["and"] * 3), "en" if i % 3 else "de") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = [rules.language_references(docs.repartition(parts)).widespread for parts in (1, 23)]
+    assert found[0] == found[1]
+    for reference in found[0]:
+        words = [word.lower().rstrip(",") for _, text, lang in rows if lang == reference["lang"] for word in text.split()]
+        assert reference["words"] == {w: words.count(w) / len(words) for w in set(words) if words.count(w) >= rules.COMMON_SHARE * len(words)}
+        assert len(reference["words"]) > 5
