@@ -1,10 +1,10 @@
 """Main text of web pages, by structure and by comparison with the nearest page.
 
-A page is cut into blocks. Markup names some of them as boilerplate (menus,
-adverts, comments) and others as the article. Where a page marks no article,
-each page is aligned with the pages whose URL paths come next to its own on the
-same host, by longest common subsequence of blocks, and what they share is the
-site's template and goes.
+A page is cut into blocks. Each page is aligned with the pages whose URL paths
+come next to its own on the same host, by longest common subsequence of blocks,
+and what they share is the site's template and goes. Markup has the last word
+where it is clear: blocks that it names as boilerplate (menus, adverts,
+comments) go and those in a marked article stay, as an author may repeat a line.
 """
 
 from __future__ import annotations
@@ -105,13 +105,16 @@ class Blocks(HTMLParser):
 
 
 def page_blocks(html: str | None) -> list[tuple[str, int]]:
-    """The blocks that markup doesn't name as boilerplate, of the highest level the page has."""
+    """The blocks that markup doesn't name as boilerplate, of the highest level the page has.
+
+    An article comes with the rest of the main part around it, which may hold its heading.
+    """
     parser = Blocks()
     parser.feed(html or "")
     parser.close()
     parser.flush()
     top = max((level for _, level in parser.found), default=0)
-    return [block for block in parser.found if block[1] == top]
+    return [block for block in parser.found if block[1] >= min(top, 1)]
 
 
 def _row(a: Sequence, b: Sequence) -> list[int]:
@@ -152,7 +155,7 @@ def template_blocks(pages: DataFrame) -> DataFrame:
     page of each block list on a host is compared for all its copies. These are
     range partitioned by host, path and id, so a host of any size spreads over
     tasks; the pages at partition edges are joined to their neighbours across
-    it. Only pages that mark no article take part.
+    it.
     """
     scratch = ScratchTables(pages.sparkSession, "pages")
 
@@ -161,7 +164,7 @@ def template_blocks(pages: DataFrame) -> DataFrame:
             rows = []
             for page_id, url, html in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 blocks = page_blocks(html)
-                if blocks and blocks[0][1] < 2:
+                if blocks:
                     try:
                         parts = urlsplit(url)
                     except ValueError:
@@ -214,8 +217,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     def text(html: pa.Array, template: pa.Array) -> pa.Array:
         out = []
         for page, shared in zip(html, template.to_pylist(), strict=True):
-            blocks = [block for block, _ in page_blocks(page.as_py())]
-            out.append("\n".join(b for b in blocks if _digest(b) not in shared) if shared else "\n".join(blocks))
+            out.append("\n".join(b for b, level in page_blocks(page.as_py()) if level == 2 or not shared or _digest(b) not in shared))
         return pa.array(out, pa.string())
 
     page, shared = unused_name(pages, "_page"), unused_name(pages, "_template")

@@ -46,6 +46,14 @@ def test_every_copy_in_a_run_loses_the_template(spark):
     assert sorted((row.page_id, row.text) for row in found) == [(i, "Green tea") for i in range(5)] + [(9, "Tins")]
 
 
+def test_comparison_around_marked_articles(spark):
+    page = "<main><div>Shop of tea</div><h1>{0}</h1><article><p>{0} is fresh</p><p>Enjoy!</p></article><div>Call us</div></main>"
+    rows = [(i, f"http://e.example/{i}", page.format(tea)) for i, tea in enumerate(("Green tea", "Black tea", "White tea"))]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    # What near pages share goes, but not a line that the authors repeat.
+    assert {row.text for row in found} == {f"{tea}\n{tea} is fresh\nEnjoy!" for tea in ("Green tea", "Black tea", "White tea")}
+
+
 def test_odd_pages(texts):
     found = dict(texts)
     assert found[2] == found[3] == "" and found[0] == "Shop of tea\nNo id\nCall us" and found[7].startswith("a < b <p>")
