@@ -20,8 +20,8 @@ from shopstar.llm.labelled import held_out
 from shopstar.llm.tables import read, unused_name
 
 ORDER = 4
-#: Texts that calibrate rejection, and how many deviations are too strange.
-SAMPLE, DEVIATIONS = 5_000, 6.0
+#: How many deviations from a language's usual text are too strange.
+DEVIATIONS = 6.0
 #: How fast the score grows with the gap to the next language, in bits.
 SHARPNESS = 8.0
 _SPACE = 32
@@ -156,13 +156,13 @@ def fit(docs: DataFrame) -> Model:
     model = Model(languages, levels, [np.inf] * len(languages))
     if not languages:
         return model
-    # How strange a language's own texts are to its model.
-    sample = docs.where("text is not null and lang is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-    own = sample.select("lang", entropies(docs.sparkSession, "text", model).alias("bits")).toArrow().to_pylist()
-    limits = []
-    for k, name in enumerate(languages):
-        bits = np.array([row["bits"][k] for row in own if row["lang"] == name and np.isfinite(row["bits"][k])])
-        limits.append(float(np.median(bits) + DEVIATIONS * max(0.05, bits.std())) if len(bits) else np.inf)
+    # How strange a language's own texts are to its model, over all of them.
+    number = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")).cast("int")
+    own = docs.where("text is not null and lang is not null").select(number.alias("number"), entropies(docs.sparkSession, "text", model).alias("bits"))
+    # Rounded, so that an exact median holds few values however many texts there are.
+    own = own.select("number", F.round(F.element_at("bits", F.col("number")), 3).alias("bits")).where(F.col("bits") < float("inf"))
+    usual = {row["number"]: row for row in own.groupBy("number").agg(F.median("bits").alias("median"), F.stddev_pop("bits").alias("spread")).collect()}
+    limits = [usual[k]["median"] + DEVIATIONS * max(0.05, usual[k]["spread"]) if k in usual else np.inf for k in range(1, len(languages) + 1)]
     return model._replace(limits=limits)
 
 

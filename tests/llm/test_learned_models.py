@@ -55,6 +55,15 @@ def test_model_keeps_every_sequence(spark):
     assert len(model.languages) == 301 and np.array_equal(model.levels[model.languages.index("zz")][-1].keys, expected)
 
 
+def test_every_text_sets_the_limit(spark):
+    # Made-up texts: one language has two kinds, and the rarer kind comes late in any order.
+    rows = [(i, "the cat and the dog " * (1 + i % 3) + "qxzj" * (i % 7), "en") for i in range(6_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.fit(docs)
+    bits = language_id.cross_entropies([text for _, text, _ in rows], model.levels, language_id.letter_table())[:, 0]
+    assert model.limits == [pytest.approx(np.median(bits) + language_id.DEVIATIONS * max(0.05, bits.std()), abs=1e-3)]
+
+
 def test_held_out_documents_are_recognised(spark, sf001):
     documents = spark.read.parquet(os.path.join(sf001, "documents.parquet")).where("text rlike '[a-z]{3}' and lang is not null")
     languages = language_id.document_languages(spark, sf001).where("held_out").join(documents.select("doc_id", "lang"), "doc_id")
