@@ -12,7 +12,9 @@ No bucket is compared pair by pair: first every class is linked to the best of
 its buckets' smallest ids. Classes that this leaves outside the main component
 of a bucket are then compared with the rest of that bucket, in blocks: once for
 their likeliest partners, and once for every partner still in another
-component, so that no link between two components is missed.
+component, so that no link between two components is missed. These partners
+can be most pairs of a large group, so they are not listed: only as many as
+hold the group together are, and its full sets are then compared in blocks.
 """
 
 from __future__ import annotations
@@ -47,6 +49,9 @@ BLOCK = 256
 #: Ids up to this number (8 bytes each) are broadcast to pick out their texts.
 BROADCAST_IDS = 1_000_000
 
+#: Shingles of a group that are compared at once; a larger group is split into blocks.
+BLOCK_SHINGLES = 250_000
+
 #: Word hashes that a task keeps: some 110 MB.
 _WORDS_KEPT = 800_000
 #: Texts and sets that a task keeps while it confirms pairs, in bytes.
@@ -168,14 +173,97 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> D
 
     # Few bytes of pairs stand for much text, so their number sets the tasks.
     pairs = pairs.repartition(1 + pairs.count() // TASK_PAIRS, "a", "b").sortWithinPartitions("a")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    texts = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), docs)
     of = lambda end: texts.select(F.col("doc_id").alias(end), F.col("text").alias(f"text_{end}"))
     return pairs.join(of("b"), "b").join(of("a"), "a").where(linked("text_a", "text_b")).select("a", "b")
 
 
+def _texts_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of distinct ids."""
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+
+def spanning_pairs(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Some true places of a matrix that connect all rows and columns which its true places connect."""
+    rows, columns = [], []
+    near = near.copy()
+    for start in range(len(near)):
+        new = np.array([start])
+        while len(new):
+            # Columns that these rows reach, each from the first of them, and then the rows that those columns reach.
+            reached = np.nonzero(near[new].any(axis=0))[0]
+            rows.append(new[near[np.ix_(new, reached)].argmax(axis=0)] if len(reached) else reached)
+            columns.append(reached)
+            near[new] = False
+            new = np.nonzero(near[:, reached].any(axis=1))[0]
+            rows.append(new)
+            columns.append(reached[near[np.ix_(new, reached)].argmax(axis=1)] if len(new) else new)
+            near[:, reached] = False
+    return np.concatenate(rows), np.concatenate(columns)
+
+
+def links_across(sets: list[np.ndarray], component: np.ndarray, first: np.ndarray, second: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Places of linked sets that join all components with a link between the ``first`` and ``second`` part."""
+    component, links = component.copy(), []
+    sizes = np.array([len(s) for s in sets])
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    held = np.zeros(codes.max() + 1, bool)
+    labels, members = np.unique(component, return_counts=True)
+    # Of two components one is not the largest.
+    for a in np.nonzero(component != labels[members.argmax()])[0]:
+        own = codes[starts[a]:starts[a] + sizes[a]]
+        held[own] = True
+        common = np.add.reduceat(held[codes], starts, dtype=np.int64)
+        held[own] = False
+        linked = (100 * common >= percent * (sizes + sizes[a] - common)) & (first[a] & second | second[a] & first)
+        for b in np.nonzero(linked)[0]:
+            if component[b] != component[a]:
+                links.append((a, b))
+                component[component == component[b]] = component[a]
+    return links
+
+
+def _links_in_groups(groups: DataFrame, classes: DataFrame, labels: DataFrame, docs: DataFrame, percent: int, width: int) -> DataFrame:
+    """Links that join the components within each group (``id``, ``group``), found on full sets."""
+    texts = _texts_of(groups.select(F.col("id").alias("doc_id")), docs).withColumnRenamed("doc_id", "id")
+    sizes = groups.join(classes.select("id", "n"), "id").groupBy("group").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
+    placed = groups.join(sizes, "group").join(labels, "id", "left").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    # Each block meets each other one, and itself.
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    met = ["group", "low", "high"]
+    placed = placed.select("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block",
+                           "id", F.coalesce("component", "id").alias("component")).join(texts, "id")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles = Shingler(width)
+        place, rows = None, []
+
+        def links() -> pa.RecordBatch:
+            found = []
+            if len({component for _, component, _, _ in rows}) > 1:
+                ids, components, blocks, sets = zip(*rows)
+                blocks = np.array(blocks)
+                found = [(ids[a], ids[b]) for a, b in links_across(list(sets), np.array(components), blocks == place[1], blocks == place[2], percent)]
+            return pa.RecordBatch.from_arrays([pa.array([pair[k] for pair in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+        for batch in batches:
+            for *key, block, doc_id, component, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if key != place:
+                    if rows:
+                        yield links()
+                    place, rows = key, []
+                rows.append((doc_id, component, block, shingles(text)))
+        if rows:
+            yield links()
+
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return placed.select(*met, "block", "id", "component", F.col("text").cast("binary")).repartition(tasks, *met).sortWithinPartitions(*met).mapInArrow(
+        compare, "a long, b long")
+
+
 def _bucket_members(classes: DataFrame) -> DataFrame:
     """Each class once per band, with its bucket: a hash of the band's registers."""
     return classes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1)))).select(
@@ -183,14 +271,14 @@ def _bucket_members(classes: DataFrame) -> DataFrame:
 
 
 def _across_components(classes: DataFrame, shared: DataFrame, labels: DataFrame, least: float, likeliest: bool, scratch: ScratchTables, name: str) -> DataFrame:
-    """Pairs of a bucket in different components whose estimate is ``least`` or more.
+    """Pairs of a bucket in different components that may be linked.
 
     ``shared`` has the members (``id``) of every bucket (``band``, ``bucket``)
     that holds several classes. In each bucket the classes outside its largest component are compared with
     all others, block by block. A pair counts in the first band it shares.
-    With ``likeliest`` each class gives only its best pair. Only the
-    registers of the bands travel to the blocks, once per band; all registers
-    then judge the pairs that these leave.
+    With ``likeliest`` each class gives only its best pair, if its estimate is
+    ``least`` or more. Without, as many pairs come as connect what all of them
+    do. Only the registers of the bands travel to the blocks, once per band.
     """
     members = shared.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     groups = members.groupBy("band", "bucket", "component").agg(F.count("*").alias("size"))
@@ -227,7 +315,8 @@ def _across_components(classes: DataFrame, shared: DataFrame, labels: DataFrame,
             for k in reversed(range(BANDS)):
                 cut = slice(k * ROWS, (k + 1) * ROWS)
                 first[(a_regs[i, cut] == b_regs[j, cut]).all(axis=1)] = k
-            i, j = i[first == band], j[first == band]
+            same[i[first != band], j[first != band]] = 0
+            i, j = spanning_pairs(same > 0)
         return np.stack([a[i], b[j], same[i, j], np.full(len(i), band)])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,7 +332,7 @@ def _across_components(classes: DataFrame, shared: DataFrame, labels: DataFrame,
         pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("same", "b")).alias("b"))
     # Written, so that its real size decides whether all registers need a shuffle to meet it.
     pairs = scratch.put(pairs.select("a", "b"), f"candidates-{name}")
-    return _estimated(pairs, classes).where(f"estimate >= {least}").select("a", "b")
+    return pairs if not likeliest else _estimated(pairs, classes).where(f"estimate >= {least}").select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -280,13 +369,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     links = scratch.put(_confirmed(pairs, docs, width, percent), "links")
     labels = scratch.put(connected_components(links, scratch, "first"), "labels")
 
-    for name, likeliest in (("likeliest", True), ("all", False)):
-        pairs = scratch.put(_across_components(classes, shared, labels, least, likeliest, scratch, name), f"across-{name}")
-        more = scratch.put(_confirmed(pairs, docs, width, percent), f"links-{name}")
-        if more.isEmpty():
-            continue
-        links = links.unionByName(more)
-        labels = scratch.put(connected_components(links, scratch, name), f"components-{name}")
+    pairs = scratch.put(_across_components(classes, shared, labels, least, True, scratch, "likeliest"), "across-likeliest")
+    links = links.unionByName(scratch.put(_confirmed(pairs, docs, width, percent), "links-likeliest"))
+    labels = scratch.put(connected_components(links, scratch, "likeliest"), "components-likeliest")
+
+    pairs = _across_components(classes, shared, labels, least, False, scratch, "all")
+    groups = scratch.put(connected_components(pairs, scratch, "groups").withColumnRenamed("component", "group"), "groups")
+    links = links.unionByName(scratch.put(_links_in_groups(groups, classes, labels, docs, percent, width), "links-all"))
+    labels = scratch.put(connected_components(links, scratch, "all"), "components-all")
 
     of_class = firsts.join(labels, "id", "left").select("same", F.coalesce("component", "id").alias("component_id"))
     return sketches.join(of_class, "same", "left").select(
