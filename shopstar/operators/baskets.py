@@ -13,6 +13,8 @@ from __future__ import annotations
 import math
 import uuid
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -21,10 +23,15 @@ from shopstar.operators.graph import connected_components
 from shopstar.session import ScratchTables
 
 
+def _cart_products(carts: DataFrame) -> DataFrame:
+    """``cart_id, produto_id`` of every cart line with a non-null product."""
+    items = carts.select(F.col("id").alias("cart_id"), F.explode(F.col("products.id")).alias("produto_id"))
+    return items.where(F.col("produto_id").isNotNull())
+
+
 def basket_items(carts: DataFrame) -> DataFrame:
     """Distinct (cart_id, produto_id) pairs with a non-null product."""
-    items = carts.select(F.col("id").alias("cart_id"), F.explode(F.col("products.id")).alias("produto_id"))
-    return items.where(F.col("produto_id").isNotNull()).distinct()
+    return _cart_products(carts).distinct()
 
 
 def baskets(carts: DataFrame) -> DataFrame:
@@ -100,8 +107,48 @@ def copurchase_components(carts: DataFrame) -> DataFrame:
     return products.join(sizes, "component").select("produto_id", "component", "component_size")
 
 
+# Cart lines that one task holds as arrays, about 0.3 GB with its working copies.
+BLOCK_LINES = 4_000_000
+
+
+def _numbered(lines: pa.Table) -> pa.Table:
+    """The distinct (cart, product) pairs of one block, its baskets and products numbered from 0.
+
+    The first row of each product also names it and gives the total weight of its links here.
+    """
+    cart, product = lines["cart_id"].to_numpy(), lines["produto_id"].to_numpy()
+    order = np.lexsort((product, cart))
+    cart, product = cart[order], product[order]
+    next_cart = np.append(True, cart[1:] != cart[:-1])
+    distinct = next_cart | np.append(True, product[1:] != product[:-1])
+    basket, product = (np.cumsum(next_cart) - 1)[distinct], product[distinct]
+    _, first, slot = np.unique(product, return_index=True, return_inverse=True)
+    weight = np.bincount(slot, weights=np.bincount(basket)[basket] - 1)
+    later = np.ones(len(slot), dtype=bool)
+    later[first] = False
+    return pa.table({
+        "block": pa.array(np.full(len(slot), lines["block"][0].as_py(), dtype=np.int32)),
+        "basket": pa.array(basket.astype(np.int32)),
+        "slot": pa.array(slot.astype(np.int32)),
+        "produto_id": pa.array(product, mask=later),
+        "weight": pa.array(weight[slot], mask=later),
+    })
+
+
+def _passed_on(pairs: pa.Table, values: pa.Table) -> pa.Table:
+    """What each product of one block gets from the others in its baskets there."""
+    basket, slot = pairs["basket"].to_numpy(), pairs["slot"].to_numpy()
+    order = np.argsort(values["to_slot"].to_numpy())
+    held = values["_x"].to_numpy()[order][slot]
+    others = np.bincount(basket, weights=held)[basket] - held
+    return pa.table({
+        "produto_id": values["produto_id"].to_numpy()[order],
+        "_got": np.bincount(slot, weights=others, minlength=len(order)),
+    })
+
+
 def copurchase_product_rank(carts: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                            max_iter: int = 500) -> DataFrame:
+                            max_iter: int = 500, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Random-walk rank of products on the weighted co-purchase graph.
 
     Link weight w(a, b) = baskets holding both; a walker at u moves to a
@@ -114,47 +161,48 @@ def copurchase_product_rank(carts: DataFrame, damping: float = 0.85, tol: float
 
     and W(u) = sum over baskets c holding u of (|c| - 1). Power iteration
     until the largest change is below ``tol`` times the smallest score, or an
-    error after ``max_iter`` rounds; each
-    round's scores are written as a scratch table and read back, and the
-    incidence is partitioned once and kept for all rounds.
+    error after ``max_iter`` rounds; each round's scores are written as a
+    scratch table and read back.
+
+    Baskets are dealt once into blocks of about ``block_lines`` cart lines,
+    which stay where they are. A round sends each block one value per product
+    that it holds and gets one sum per product back, so a hot product costs
+    one row a block, not one a basket.
     """
     spark = carts.sparkSession
     scratch = ScratchTables(spark, "rank")
-    inc = basket_items(carts)
-    sizes = inc.groupBy("cart_id").agg(F.count(F.lit(1)).alias("_size"))
-    inc = scratch.put(inc.join(sizes, "cart_id"), "incidence")
-    node_stats = inc.groupBy("produto_id").agg(
-        F.sum(F.col("_size") - 1).cast("double").alias("_w"), F.count(F.lit(1)).cast("double").alias("_k")
-    )
-    nodes = scratch.put(node_stats, "nodes")
+    lines = _cart_products(carts)
+    blocks = max(2 * spark.sparkContext.defaultParallelism, math.ceil(lines.count() / block_lines))
+    block = F.pmod(F.xxhash64("cart_id"), F.lit(blocks)).cast("int").alias("block")
+    numbered = scratch.put(lines.select(block, "cart_id", "produto_id").groupBy("block").applyInArrow(
+        _numbered, "block int, basket int, slot int, produto_id bigint, weight double"), "numbered")
+    named = numbered.where(F.col("produto_id").isNotNull())
+    nodes = scratch.put(named.groupBy("produto_id").agg(F.sum("weight").alias("_w")), "nodes")
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "produto_id bigint, score double")
     teleport = (1.0 - damping) / n
-    ranks = scratch.put(nodes.select("produto_id", F.lit(1.0 / n).alias("score")), "ranks-0")
+    ranks = scratch.put(nodes.select("produto_id", "_w", F.lit(1.0 / n).alias("score")), "ranks-0")
     # Mass on nodes without links, spread uniformly at the next step.
     dangling = nodes.where(F.col("_w") == 0).count() / n
-    # The incidence is the large input and never changes: partition it once by
-    # product and once by basket and keep both, so each round shuffles only
-    # the per-node and per-basket vectors, never the incidence itself.
+    # Both are partitioned and sorted once for all rounds, and materialised
+    # before the first one, so plans see it.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    by_product = inc.select("cart_id", "produto_id").repartition(parts, "produto_id").persist(StorageLevel.MEMORY_AND_DISK)
-    by_basket = inc.select("cart_id", "produto_id").repartition(parts, "cart_id").persist(StorageLevel.MEMORY_AND_DISK)
-    # Materialised before the first round, so plans see their partitioning.
-    by_product.count()
-    by_basket.count()
+    pairs = numbered.select("block", "basket", "slot").repartition(parts, "block").sortWithinPartitions("block").persist(
+        StorageLevel.MEMORY_AND_DISK)
+    holders = named.select(
+        "produto_id", F.col("block").alias("to_block"), F.col("slot").alias("to_slot")
+    ).repartition(parts, "produto_id").sortWithinPartitions("produto_id").persist(StorageLevel.MEMORY_AND_DISK)
+    pairs.count()
+    holders.count()
     for i in range(1, max_iter + 1):
-        state = nodes.join(ranks, "produto_id")
-        x = state.select("produto_id", F.when(F.col("_w") > 0, F.col("score") / F.col("_w")).otherwise(0.0).alias("_x"))
-        s_c = by_product.join(x, "produto_id").groupBy("cart_id").agg(F.sum("_x").alias("_s"))
-        sum_s = by_basket.join(s_c, "cart_id").groupBy("produto_id").agg(F.sum("_s").alias("_sum_s"))
-        new = state.join(sum_s, "produto_id", "left").select(
+        x = ranks.select("produto_id", F.when(F.col("_w") > 0, F.col("score") / F.col("_w")).otherwise(0.0).alias("_x"))
+        values = holders.join(x, "produto_id")
+        got = pairs.groupBy("block").cogroup(values.groupBy("to_block")).applyInArrow(
+            _passed_on, "produto_id bigint, _got double").groupBy("produto_id").agg(F.sum("_got").alias("_got"))
+        new = ranks.join(got, "produto_id", "left").select(
             "produto_id", "_w",
-            (F.lit(teleport) + F.lit(damping) * (
-                F.coalesce(F.col("_sum_s"), F.lit(0.0))
-                - F.col("_k") * F.when(F.col("_w") > 0, F.col("score") / F.col("_w")).otherwise(0.0)
-                + F.lit(dangling / n)
-            )).alias("score"),
+            (F.lit(teleport) + F.lit(damping) * (F.coalesce("_got", F.lit(0.0)) + F.lit(dangling / n))).alias("score"),
             F.col("score").alias("_old"),
         )
         # The convergence test and the next step's dangling mass are
@@ -166,7 +214,7 @@ def copurchase_product_rank(carts: DataFrame, damping: float = 0.85, tol: float
             F.min("score").alias("m"),
             F.coalesce(F.sum(F.when(F.col("_w") == 0, F.col("score"))), F.lit(0.0)).alias("dangling"),
         )
-        ranks = scratch.put(observed.select("produto_id", "score"), f"ranks-{i}")
+        ranks = scratch.put(observed.select("produto_id", "_w", "score"), f"ranks-{i}")
         scratch.drop(f"ranks-{i - 1}")
         stats = obs.get
         dangling = stats["dangling"]
@@ -174,6 +222,6 @@ def copurchase_product_rank(carts: DataFrame, damping: float = 0.85, tol: float
             break
     else:
         raise RuntimeError(f"product ranks still change after {max_iter} rounds")
-    by_product.unpersist()
-    by_basket.unpersist()
-    return ranks
+    pairs.unpersist()
+    holders.unpersist()
+    return ranks.select("produto_id", "score")

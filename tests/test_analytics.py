@@ -161,6 +161,22 @@ def test_product_rank_brute_force(spark):
         assert abs(got[x] - r[i]) <= 1e-7 * r[i]
 
 
+def test_rank_of_hot_product_moves_one_row_a_block(spark, monkeypatch):
+    from shopstar.operators.baskets import copurchase_product_rank
+    from shopstar.schemas import CARTS
+    from shopstar.session import ScratchTables
+
+    # Product 0 is in every basket; the others form a ring. Each cart comes twice, with an empty line.
+    n = 300
+    rows = [{"id": i, "products": [{"id": p} for p in (0, i + 1, (i + 1) % n + 1, None)]} for i in range(n)] * 2
+    tables, put = {}, ScratchTables.put
+    monkeypatch.setattr(ScratchTables, "put", lambda self, df, name: tables.setdefault(name, put(self, df, name)))
+    got = {r.produto_id: r.score for r in copurchase_product_rank(spark.createDataFrame(rows, CARTS), tol=1e-7).collect()}
+    hot = (0.15 / (n + 1) + 0.425) / 1.425
+    assert got == pytest.approx({0: hot} | dict.fromkeys(range(1, n + 1), (1 - hot) / n), rel=1e-5)
+    assert tables["numbered"].where("produto_id = 0").count() <= 2 * spark.sparkContext.defaultParallelism < n
+
+
 @pytest.mark.parametrize("data", ["sf0.01", "sf0.1"])
 def test_review_classifier_accuracy(spark, data):
     pdf = analytics.review_low_rating_classifier(spark, sf_dir(data)).toPandas()
