@@ -68,6 +68,31 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_wide_table_moves_only_the_fields_of_a_line(spark, scratch_dir):
+    line = "array<struct<id: long, quantity: long, price: double, discountPercentage: double>>"
+    tables = {
+        "carts": ([(1, 10, [(7, 2, 9.99, 10.0), (8, 1, 1.25, 10.0), (7, None, 3.0, 0.0)]),
+                   (2, None, [(None, 1, 5.45, 10.0), (7, 3, -2.0, None)]), (3, 10, [])], f"id long, userId long, products {line}"),
+        # Product 7 and customer 10 come twice, product 8 is unknown.
+        "products": ([(7, "Lamp", "9.5"), (7, "Lamp", "9.7"), (9, "Chair", None)], "id long, title string, price string"),
+        "users": ([(10, "Ana", "31"), (10, "Bia", None)], "id long, firstName string, age string"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch_dir}/{name}.parquet")
+    expected = model.wide_sales(fact(spark, scratch_dir), products_dim(spark, scratch_dir), customers_dim(spark, scratch_dir))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        wide = star.wide_sales(spark, scratch_dir)
+        joined = _plan(wide).split("SortMergeJoin", 1)[1]
+        assert wide.count() == 13
+        assert wide.exceptAll(expected).count() == 0 and expected.exceptAll(wide).count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Nothing below the joins computes what depends on the line alone.
+    assert "Exchange" in joined and "valor_" not in joined and "data_pedido" not in joined
+
+
 @pytest.mark.parametrize("job", [
     report_jobs.monthly_revenue, report_jobs.top_products, report_jobs.category_share,
     report_jobs.product_rank_in_category, report_jobs.revenue_moving_average, report_jobs.avg_ticket_by_age_band,
